@@ -33,5 +33,10 @@ def bootstrap_weight(id_col: str, draw_no: int, seed: int) -> Column:
     return cuts_below(_uniform_sql(id_col, f"bootstrap {draw_no}", seed), _POISSON_CDF)
 
 
+def bootstrap_misses_sql(id_col: str, draw_no: int, seed: int) -> str:
+    """SQL for whether that weight is 0."""
+    return f"{_uniform_sql(id_col, f'bootstrap {draw_no}', seed)} <= {literal(_POISSON_CDF[0])}"
+
+
 def _uniform_sql(id_col: str, purpose: str, seed: int) -> str:
     return f"shiftrightunsigned({draw_sql(id_col, purpose, seed)}, 11) * {literal(2.0**-53)}"

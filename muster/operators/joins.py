@@ -88,7 +88,7 @@ class Lookup:
                 "_route", F.when(settled, F.xxhash64(column(id_col))).otherwise(key_route)
             ),
             self.table.drop(KEY_ROWS).withColumn("_route", key_route),
-            [*self.keys, "_route"],
+            ["_route", *self.keys],
             "left",
             match_nulls=match_nulls,
         )

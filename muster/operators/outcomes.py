@@ -104,9 +104,9 @@ def group_purity(df: DataFrame, key: str, label: str) -> DataFrame:
     many rows belong to groups with one shared outcome.
     """
     groups = materialise(
-        df.dropna(subset=[key, label])
+        df.dropna(subset=[label])
         .groupBy(key)
-        .agg(F.count("*").alias("n_members"), F.sum(label).alias("n_positive"))
+        .agg(F.count(key).alias("n_members"), F.sum(label).alias("n_positive"))
         .where(F.col("n_members") > 1)
         .withColumn("group_rate", F.col("n_positive") / F.col("n_members"))
     )

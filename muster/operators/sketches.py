@@ -9,7 +9,7 @@ from muster.functions.sqltext import quote
 from muster.operators.joins import join_on
 from muster.operators.profiling import QUARTILES, aggregate_to_rows
 from muster.operators.quantiles import approximate_quantiles
-from muster.operators.reshape import melt_measures
+from muster.operators.reshape import melt_measures, union_all
 
 # 2^14 HyperLogLog registers have a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
@@ -67,7 +67,9 @@ def approximate_text_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame
                 "least": F.min(f"least_{n}"),
             }
         )
-    lanes = df.groupBy(F.spark_partition_id() % _MERGE_LANES).agg(*map(F.expr, partial))
+    # Merging needs at least one sketch, which a row of nulls provides even for an empty table.
+    padded = union_all([df, df.sparkSession.range(0, 1, numPartitions=1).select()])
+    lanes = padded.groupBy(F.spark_partition_id() % _MERGE_LANES).agg(*map(F.expr, partial))
     top = F.get(F.filter("best", lambda entry: entry["item"].isNotNull()), 0)
     # When no value stands out from the sketch's error, any value is as good an answer as another.
     return aggregate_to_rows(lanes, merged).select(

@@ -7,7 +7,7 @@ shuffled, and the result does not depend on how the table is stored.
 
 import math
 import warnings
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -34,23 +34,17 @@ def holdout_flag(df: DataFrame, id_col: str, share: float, seed: int) -> Column:
     """True for a random `share` of the rows of `df`, counted exactly and taken upwards."""
     if not 0 <= share <= 1:
         raise ValueError(f"The holdout share must lie between 0 and 1, not {share}.")
-    draws = {"draw": draw_sql(id_col, "holdout", seed)}
-    ordered = SortedColumns(df.selectExpr(f"{draws['draw']} AS draw"), ["draw"])
-    n = ordered.counts["draw"]
-    held = math.ceil(n * Fraction(str(share)))
-    return _deal(ordered, draws, {"draw": [held, n - held]})["draw"] == 1
-
-
-def shuffled_folds(
-    df: DataFrame, id_col: str, n_folds: int, seed: int, trials: int = 1
-) -> list[Column]:
-    """For each trial, a new assignment to folds 1 to `n_folds` whose sizes differ by 1 at most."""
-    draws = {f"trial_{n}": draw_sql(id_col, f"folds {n}", seed) for n in range(trials)}
-    ordered = SortedColumns(
-        df.selectExpr(*[f"{draw} AS {name}" for name, draw in draws.items()]), list(draws)
-    )
-    sizes = {name: _even_sizes(n, n_folds) for name, n in ordered.counts.items()}
-    return list(_deal(ordered, draws, sizes).values())
+
+    def sizes(n: int) -> list[int]:
+        held = math.ceil(n * Fraction(str(share)))
+        return [held, n - held]
+
+    return _random_parts(df, draw_sql(id_col, "holdout", seed), sizes) == 1
+
+
+def shuffled_fold(df: DataFrame, id_col: str, n_folds: int, seed: int) -> Column:
+    """Folds 1 to `n_folds` whose sizes differ by 1 at most."""
+    return _random_parts(df, draw_sql(id_col, "folds", seed), lambda n: _even_sizes(n, n_folds))
 
 
 def stratified_fold(df: DataFrame, id_col: str, label: str, n_folds: int, seed: int) -> Column:
@@ -71,10 +65,16 @@ def stratified_fold(df: DataFrame, id_col: str, label: str, n_folds: int, seed:
         name: _even_sizes(n, n_folds, first_spare=start)
         for (name, n), start in zip(ordered.counts.items(), dealt)
     }
-    folds = _deal(ordered, dict.fromkeys(members, draw), sizes)
+    folds = _deal(ordered, draw, sizes)
     return first_match([(members[name], fold) for name, fold in folds.items()]).cast("int")
 
 
+def _random_parts(df: DataFrame, draw: str, sizes: Callable[[int], list[int]]) -> Column:
+    """A row's one-based part, where `sizes` divides the row count among the parts."""
+    ordered = SortedColumns(df.selectExpr(f"{draw} AS draw"), ["draw"])
+    return _deal(ordered, draw, {"draw": sizes(ordered.counts["draw"])})["draw"]
+
+
 def _even_sizes(n: int, n_parts: int, first_spare: int = 0) -> list[int]:
     if n_parts < 2:
         raise ValueError(f"At least two folds are needed, not {n_parts}.")
@@ -83,15 +83,15 @@ def _even_sizes(n: int, n_parts: int, first_spare: int = 0) -> list[int]:
 
 
 def _deal(
-    ordered: SortedColumns, draws: Mapping[str, str], sizes: Mapping[str, Sequence[int]]
+    ordered: SortedColumns, draw: str, sizes: Mapping[str, Sequence[int]]
 ) -> dict[str, Column]:
-    """For each draw, the one-based part of a row when the parts fill up in the draw's order."""
+    """For each column of draws, a row's one-based part when the parts fill up in drawn order."""
     borders = {name: list(accumulate(own[:-1])) for name, own in sizes.items()}
     values = ordered.at({name: [rank for rank in own if rank] for name, own in borders.items()})
     parts = {}
     for name, own in borders.items():
         cuts = [values[name][rank] for rank in own if rank]
-        parts[name] = cuts_below(draws[name], cuts) + own.count(0) + 1
+        parts[name] = cuts_below(draw, cuts) + own.count(0) + 1
     return parts
 
 

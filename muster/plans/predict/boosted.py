@@ -1,6 +1,5 @@
 """The main model: the whole feature recipe and boosted trees."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from muster.passengers.models import DEFAULT_TREES, HOLDOUT_SEED, HOLDOUT_SHARE
 from muster.passengers.recipes import boosted_recipe
 from muster.sources.sinks import write_predictions, write_report, write_table
 from muster.sources.tables import ID, LABEL, TRAIN
+from muster.stages.base import Chain
 from muster.workspace import output_folder
 
 
@@ -35,7 +35,7 @@ def boosted_survival_job(
 
     recipe, fitted = boosted_recipe(age_trees).fit_transform(train.where(~held_out))
     trees = BoostedTrees(LABEL, ID, n_trees=n_trees).fit(fitted)
-    PipelineModel([*recipe.stages, trees]).save(f"{folder}/model")
+    Chain([recipe, trees]).save(f"{folder}/model")
 
     unseen = {"held_out": train.where(held_out), "test": read_labelled_test(spark, data_dir)}
     features = union_all(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from muster.concurrency import map_concurrently
 from muster.models.folds import FoldEnsemble, FoldModels, blend_scores
+from muster.models.trees import likelier_class
 from muster.operators.metrics import RocAnalysis, accuracy
 from muster.operators.reshape import part_of, union_all
 from muster.passengers.columns import title
@@ -26,44 +27,42 @@ def forest_ensemble_job(
     data_dir: str,
     output_dir: str | None = None,
     n_trees: int = DEFAULT_TREES,
-    max_draws: int = 20,
+    max_draws: int = 4,
 ) -> DataFrame:
     """Engineer both tables together, train five fold forests and average their test probabilities.
 
-    Writes `scores` and `predictions.csv`, and reports of each fold's ROC areas, out-of-bag
-    accuracy and feature importances, and of the mean validation ROC curve.
+    Each forest's trees share `max_draws` bootstrap draws; every draw costs one fit. Writes `scores`
+    and `predictions.csv`, and reports of each fold's ROC areas, out-of-bag accuracy and feature
+    importances, and of the mean validation ROC curve.
     """
     folder = output_folder(spark, "forest_ensemble_job", output_dir)
-    _, matrix = pooled_recipe().fit_transform(read_passengers(spark, data_dir))
-    train = with_folds(part_of(matrix, "train"))
+    matrix = materialise(pooled_recipe().fit_transform(read_passengers(spark, data_dir))[1])
+    train, test = with_folds(part_of(matrix, "train")), part_of(matrix, "test")
     forest = deep_bagged_forest(n_trees, features=None, max_draws=max_draws)
     forests = FoldEnsemble(forest, N_FOLDS).fit(train)
     _report_folds(forests, train, folder)
 
-    outputs = [f"p{fold}" for fold in range(1, N_FOLDS + 1)]
-    scores = write_table(
-        forests.transform(part_of(matrix, "test")).select(ID, *outputs, "probability", "prediction"),
-        f"{folder}/scores",
-    )
+    scores = write_table(forests.transform(test).drop(*test.drop(ID).columns), f"{folder}/scores")
     write_predictions(scores, "prediction", f"{folder}/predictions.csv")
     return scores
 
 
 def _report_folds(forests: FoldModels, train: DataFrame, folder: str) -> None:
-    roc = RocAnalysis(forests.fold_scores(train), LABEL, "score", ["fold", "scored_as"])
-    out_of_bag = union_all(
-        forest.out_of_bag(train.where(F.col("fold") != fold)).withColumn("fold", F.lit(fold))
-        for fold, forest in enumerate(forests.models, 1)
+    spark = train.sparkSession
+    scores = materialise(
+        forests.fold_scores(train)
+        .withColumn("oob_prediction", likelier_class("oob_probability"))
+        .select(LABEL, "fold", "scored_as", "probability", "oob_prediction")
     )
+    roc = RocAnalysis(scores, LABEL, "probability", ["fold", "scored_as"])
+    out_of_bag = scores.where("scored_as = 'fit' AND oob_prediction IS NOT NULL")
     reports = {
         "roc_areas": roc.areas(),
         "mean_roc": roc.mean_curve(F.col("scored_as") == "valid"),
-        "oob_accuracy": accuracy(out_of_bag.where("n_oob > 0"), LABEL, "oob_prediction", ["fold"]),
-        "feature_importances": forests.importances(train.sparkSession),
+        "oob_accuracy": accuracy(out_of_bag, LABEL, "oob_prediction", ["fold"]),
+        "feature_importances": forests.importances(spark),
     }
-    map_concurrently(
-        train.sparkSession, lambda name: write_report(reports[name], folder, name), reports
-    )
+    map_concurrently(spark, lambda name: write_report(reports[name], folder, name), reports)
 
 
 def fold_score_blend(

@@ -1,6 +1,7 @@
 """Coding categories, binning measures and scaling numbers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from muster.operators.reshape import part_of
 from muster.passengers.recipes import NOT_FEATURES, POOLED_BINS, fare_imputer, port_filler
@@ -57,7 +58,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
         indicators.transform(passengers.select("split", ID, *columns)),
         output_folder(spark, "one_hot_encode", output_dir),
     )
-    return part_of(wide, "test").unpivot(ID, indicators.names, "indicator_name", "flag")
+    flags = F.map_from_arrays(F.lit(indicators.names), F.array(*indicators.names))
+    long_form = F.explode(flags.cast("map<string, int>")).alias("indicator_name", "flag")
+    return part_of(wide, "test").select(ID, long_form)
 
 
 def quantile_bins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

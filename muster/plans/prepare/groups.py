@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from muster.functions.names import before_last_comma
 from muster.operators.group_means import with_group_means, with_out_of_fold_sums
-from muster.operators.splits import shuffled_folds
+from muster.operators.splits import shuffled_fold
 from muster.passengers.columns import or_no_group
 from muster.passengers.models import family_grouper
 from muster.passengers.recipes import (
@@ -67,7 +67,7 @@ def out_of_fold_encode(
 ) -> DataFrame:
     """Give every training passenger their ticket's survival rate in the other folds only."""
     train = TRAIN.read(spark, data_dir)
-    folded = train.withColumn("fold", shuffled_folds(train, ID, n_folds, seed)[0])
+    folded = train.withColumn("fold", shuffled_fold(train, ID, n_folds, seed))
     amounts = {"n_outside": F.lit(1), "survived_outside": F.col(LABEL)}
     return with_out_of_fold_sums(folded, ["ticket"], "fold", amounts, ID).select(
         ID,

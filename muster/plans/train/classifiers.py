@@ -19,7 +19,7 @@ from muster.sources.tables import ID, LABEL, TEST, TRAIN
 from muster.stages.encoding import LevelEncoder
 from muster.stages.recipe import Recipe
 from muster.stages.selection import NoiseColumn
-from muster.workspace import materialise
+from muster.workspace import materialise, use_all_cores
 
 
 def boosted_classifier(
@@ -50,9 +50,10 @@ def forest_cross_validation(
     """
     train = with_folds(TRAIN.read(spark, data_dir))
     forests = FoldEnsemble(deep_forest(n_trees), N_FOLDS).fit(train)
-    scores = materialise(forests.fold_scores(train).select(ID, LABEL, "fold", "scored_as", "score"))
+    every_score = forests.fold_scores(use_all_cores(train))
+    scores = materialise(every_score.select(ID, LABEL, "fold", "scored_as", "probability"))
     per_fold = (
-        RocAnalysis(scores, LABEL, "score", ["fold", "scored_as"])
+        RocAnalysis(scores, LABEL, "probability", ["fold", "scored_as"])
         .areas()
         .groupBy("fold")
         .pivot("scored_as", ["fit", "valid"])
@@ -61,9 +62,7 @@ def forest_cross_validation(
     return (
         scores.where("scored_as = 'valid'")
         .join(F.broadcast(per_fold), "fold")
-        .selectExpr(
-            ID, LABEL, "fold", "score AS probability", "fit AS fit_auc", "valid AS valid_auc"
-        )
+        .selectExpr(ID, LABEL, "fold", "probability", "fit AS fit_auc", "valid AS valid_auc")
     )
 
 
@@ -81,7 +80,7 @@ def oob_score(spark: SparkSession, data_dir: str, n_trees: int = DEFAULT_TREES)
     train = TRAIN.read(spark, data_dir)
     forest = deep_bagged_forest(n_trees).fit(train)
     scored = materialise(
-        forest.out_of_bag(train).select(
+        forest.out_of_bag(use_all_cores(train)).select(
             ID, LABEL, F.lit(n_trees).alias("n_trees"), "n_oob", "oob_probability", "oob_prediction"
         )
     )

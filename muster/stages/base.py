@@ -5,14 +5,18 @@ A stage is a dataclass. Its fields are its settings and whatever it has learned:
 """
 
 import json
+import pkgutil
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from typing import Any, dataclass_transform
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.param import Params
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from muster.concurrency import map_concurrently
 from muster.operators.joins import Lookup
 
 
@@ -41,38 +45,56 @@ class Learner(_Stage, Estimator):
     """A stage that learns from a table. `fit` returns the step that applies what it learned."""
 
 
-def _class_name(stage_class: type) -> str:
-    return f"{stage_class.__module__}.{stage_class.__name__}"
+class Chain(Step):
+    """Applies fitted steps in order. Unlike a `PipelineModel`, it saves them all in one go."""
+
+    steps: Sequence[Transformer]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        for step in self.steps:
+            dataset = step.transform(dataset)
+        return dataset
 
 
 class _StageWriter(MLWriter):
-    """Writes plain fields as JSON, tables as Parquet and inner stages in their own format."""
+    """Writes one JSON description, beside Parquet tables and MLlib models in their own format."""
 
     def __init__(self, stage: _Stage):
         super().__init__()
         self._stage = stage
 
     def saveImpl(self, path: str) -> None:
-        state = {
-            field.name: self._store(getattr(self._stage, field.name), f"{path}/{field.name}")
-            for field in fields(self._stage)
+        spark = self.sparkSession
+        parts: list[DataFrame | MLWritable] = []
+        description = json.dumps(_describe(self._stage, parts))
+
+        def write_part(n: int) -> None:
+            write = parts[n].write.parquet if isinstance(parts[n], DataFrame) else parts[n].save
+            write(f"{path}/part_{n}")
+
+        map_concurrently(spark, write_part, range(len(parts)))
+        spark.range(0, 1, numPartitions=1).select(F.lit(description)).write.text(f"{path}/metadata")
+
+
+def _describe(value: Any, parts: list[DataFrame | MLWritable]) -> Any:
+    """A value in JSON form. What JSON cannot hold is added to `parts` and named by its place."""
+    if isinstance(value, _Stage):
+        return {
+            "class": f"{type(value).__module__}.{type(value).__name__}",
+            "uid": value.uid,
+            "fields": {f.name: _describe(getattr(value, f.name), parts) for f in fields(value)},
         }
-        metadata = {"class": _class_name(type(self._stage)), "uid": self._stage.uid, "state": state}
-        one_row = self.sparkSession.range(0, 1, numPartitions=1)
-        one_row.select(F.lit(json.dumps(metadata))).write.text(f"{path}/metadata")
-
-    def _store(self, value: Any, path: str) -> Any:
-        if isinstance(value, Lookup):
-            value.table.write.parquet(path)
-            return {"kind": "lookup", "keys": value.keys, "n_bytes": value.n_bytes}
-        if isinstance(value, MLWritable):
-            value.write().session(self.sparkSession).save(path)
-            return {"kind": "stage"}
-        if isinstance(value, dict):
-            return {"kind": "dict", "items": self._store(list(value.items()), path)}
-        if isinstance(value, (list, tuple)):
-            return [self._store(item, f"{path}_{n}") for n, item in enumerate(value)]
-        return value
+    if isinstance(value, Lookup):
+        parts.append(value.table)
+        return {"table": len(parts) - 1, "keys": value.keys, "n_bytes": value.n_bytes}
+    if isinstance(value, MLWritable):
+        parts.append(value)
+        return {"model": len(parts) - 1}
+    if isinstance(value, dict):
+        return {"items": _describe(list(value.items()), parts)}
+    if isinstance(value, (list, tuple)):
+        return [_describe(item, parts) for item in value]
+    return value
 
 
 class _StageReader(MLReader):
@@ -81,22 +103,31 @@ class _StageReader(MLReader):
         self._stage_class = stage_class
 
     def load(self, path: str) -> _Stage:
-        metadata = DefaultParamsReader.loadMetadata(
-            path, self.sparkSession, _class_name(self._stage_class)
-        )
-        state = metadata["state"]
-        stage = self._stage_class(**{n: self._restore(state[n], f"{path}/{n}") for n in state})
-        stage.uid = metadata["uid"]
+        stage = self._restore(DefaultParamsReader.loadMetadata(path, self.sparkSession), path)
+        if not isinstance(stage, self._stage_class):
+            raise TypeError(f"{path} does not hold a saved {self._stage_class.__name__}.")
         return stage
 
     def _restore(self, stored: Any, path: str) -> Any:
+        spark = self.sparkSession
         match stored:
-            case {"kind": "lookup", "keys": keys, "n_bytes": n_bytes}:
-                return Lookup(self.sparkSession.read.parquet(path), keys, n_bytes)
-            case {"kind": "stage"}:
-                return DefaultParamsReader.loadParamsInstance(path, self.sparkSession)
-            case {"kind": "dict", "items": items}:
+            case {"class": name, "uid": uid, "fields": values}:
+                stage = _stage_class(name)(**{n: self._restore(values[n], path) for n in values})
+                stage.uid = uid
+                return stage
+            case {"table": n, "keys": keys, "n_bytes": n_bytes}:
+                return Lookup(spark.read.parquet(f"{path}/part_{n}"), keys, n_bytes)
+            case {"model": n}:
+                return DefaultParamsReader.loadParamsInstance(f"{path}/part_{n}", spark)
+            case {"items": items}:
                 return dict(self._restore(items, path))
             case list():
-                return [self._restore(item, f"{path}_{n}") for n, item in enumerate(stored)]
+                return [self._restore(item, path) for item in stored]
         return stored
+
+
+def _stage_class(name: str) -> type[_Stage]:
+    found = pkgutil.resolve_name(name)
+    if not (isinstance(found, type) and issubclass(found, _Stage)):
+        raise TypeError(f"{name} is not a stage.")
+    return found

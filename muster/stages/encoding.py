@@ -187,8 +187,7 @@ class FrequencyEncoder(Learner):
     id_col: str
 
     def _fit(self, dataset: DataFrame) -> "KeyedFeatures":
-        keyed = dataset.dropna(subset=[self.key])
-        counts = Lookup.aggregate(keyed, [self.key], F.count("*").alias(self.output))
+        counts = Lookup.aggregate(dataset, [self.key], F.count("*").alias(self.output))
         return KeyedFeatures([counts], self.id_col)
 
 

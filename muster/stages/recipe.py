@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 
 from muster.concurrency import map_concurrently
-from muster.stages.base import Learner
-from muster.workspace import materialise
+from muster.stages.base import Chain, Learner
+from muster.workspace import materialise, use_all_cores
 
 Stage = Estimator | Transformer
 
@@ -25,22 +25,28 @@ class Recipe(Learner):
 
     entries: Sequence[Stage | Sequence[Stage] | str]
 
-    def fit_transform(self, rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    def fit_transform(self, rows: DataFrame) -> tuple[Chain, DataFrame]:
         """The fitted model, and `rows` as it transforms them."""
         steps: list[Transformer] = []
         for entry in self.entries:
             if entry == CHECKPOINT:
-                rows = materialise(rows)
+                rows = _stored_for_all_cores(rows)
                 continue
             stages = entry if isinstance(entry, Sequence) else [entry]
             for step in map_concurrently(rows.sparkSession, partial(_fitted, rows), stages):
                 rows = step.transform(rows)
                 steps.append(step)
-        return PipelineModel(steps), rows
+        return Chain(steps), rows
 
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
+    def _fit(self, dataset: DataFrame) -> Chain:
         return self.fit_transform(dataset)[0]
 
 
+def _stored_for_all_cores(rows: DataFrame) -> DataFrame:
+    stored = materialise(rows)
+    spread = use_all_cores(stored)
+    return stored if spread is stored else materialise(spread)
+
+
 def _fitted(rows: DataFrame, stage: Stage) -> Transformer:
     return stage.fit(rows) if isinstance(stage, Estimator) else stage

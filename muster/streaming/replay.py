@@ -3,7 +3,6 @@
 Fitted steps are projections and joins to fixed tables, so these streams hold no state.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.models.trees import TreeModel
@@ -11,6 +10,7 @@ from muster.passengers.models import DEFAULT_TREES, shallow_forest
 from muster.passengers.recipes import fare_imputer, outcome_encoder, port_filler, surname_collapser
 from muster.passengers.steps import FamilyFeatures, NameFeatures
 from muster.sources.tables import ID, TEST, TRAIN
+from muster.stages.base import Chain
 from muster.stages.encoding import LevelEncoder
 from muster.stages.recipe import Recipe
 from muster.streaming.stores import append_available
@@ -40,7 +40,7 @@ def stream_feature_replay(
 
     arrivals = TEST.stream(spark, data_dir, files_per_batch)
     features = (
-        PipelineModel.load(f"{folder}/model")
+        Chain.load(f"{folder}/model")
         .transform(arrivals)
         .select(ID, "embarked_code", "fare", "last_name_freq", "ticket_rate")
     )

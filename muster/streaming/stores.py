@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
-from muster.workspace import exists, write_once
+from muster.workspace import exists, names_in, write_once
 
 _BATCH = "batch_no"
 
@@ -38,31 +38,49 @@ def _drain(writer: DataStreamWriter, progress_dir: str) -> None:
 class UpsertTable:
     """A Parquet table with one current row per key, partitioned by the batch that wrote it.
 
-    A batch writes only its own keys, so its cost does not grow with the table. Reading keeps each
-    key's row with the greatest `version` columns, and among equals that of the latest batch.
+    The current row has the greatest `version` columns, and among equals the latest batch. A batch
+    writes only its own keys, except that every `snapshot_every`-th writes the whole table. Reading
+    starts at the last such snapshot, so older partitions may be deleted at any time.
     """
 
     path: str
     schema: StructType
     keys: Sequence[str]
     version: Sequence[str] = ()
+    snapshot_every: int = 50
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        """Store a batch. If a stream repeats the batch after a failure, nothing changes."""
-        changes = rows.select(*self.schema.names)
-        write_once(rows.sparkSession, f"{self.path}/{_BATCH}={batch_no}", changes.write.parquet)
+        """Store the next batch. If a stream repeats it after a failure, nothing changes."""
+        spark = rows.sparkSession
+        target = f"{self.path}/{_BATCH}={batch_no}"
+        if exists(spark, target):
+            # A stream commits its state only when the batch is read to its end.
+            rows.write.format("noop").mode("append").save()
+            return
+        changes = rows.select(*self.schema.names).withColumn(_BATCH, F.lit(batch_no))
+        if batch_no and batch_no % self.snapshot_every == 0:
+            changes = changes.unionByName(self._since_snapshot(spark))
+        write_once(spark, target, self._latest(changes).write.parquet)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
-        if not exists(spark, self.path):
-            return spark.createDataFrame([], self.schema)
-        stored = StructType([*self.schema, StructField(_BATCH, LongType())])
+        return self._latest(self._since_snapshot(spark))
+
+    def _since_snapshot(self, spark: SparkSession) -> DataFrame:
+        schema = StructType([*self.schema, StructField(_BATCH, LongType())])
+        batches = [
+            int(name.removeprefix(f"{_BATCH}="))
+            for name in names_in(spark, self.path)
+            if name.startswith(_BATCH)
+        ]
+        if not batches:
+            return spark.createDataFrame([], schema)
+        snapshot = max(batches) - max(batches) % self.snapshot_every
+        folders = [f"{self.path}/{_BATCH}={n}" for n in batches if n >= snapshot]
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.keys]
-        latest = F.max_by(F.struct(*values), F.struct(*self.version, _BATCH))
-        return (
-            spark.read.schema(stored)
-            .parquet(self.path)
-            .groupBy(*self.keys)
-            .agg(latest.alias("latest"))
-            .select(*self.keys, "latest.*")
-        )
+        latest = F.max_by(F.struct(*values), F.struct(*self.version, _BATCH)).alias("_latest")
+        current = rows.groupBy(*self.keys).agg(latest).select(*self.keys, "_latest.*")
+        return current.select(*self.schema.names)

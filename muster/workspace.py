@@ -29,6 +29,15 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def use_all_cores(df: DataFrame) -> DataFrame:
+    """Spread a stored table with fewer partitions than there are cores, ahead of costly row work.
+
+    Only small tables are ever moved: a large one has enough partitions as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
+
+
 def output_folder(spark: SparkSession, job: str, requested: str | None) -> str:
     """The folder for a job's deliveries: `requested`, or else a new one in the shared folder."""
     folder = requested or f"{shared_dir(spark).rstrip('/')}/muster/{job}-{uuid.uuid4().hex}"
@@ -48,6 +57,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Have `write` fill the folder `path`, unless an earlier run already did.
 
@@ -66,4 +82,4 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

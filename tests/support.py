@@ -9,6 +9,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SPREAD_OUT = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,7 +36,7 @@ def session_settings(spark, settings: dict[str, str]):
 
 def table(spark, schema: str, *rows: tuple) -> DataFrame:
     """A small DataFrame. It goes through Arrow, which needs no Python workers and keeps NaN."""
-    arrow_schema = spark.createDataFrame([], schema).limit(0).toArrow().schema
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
 
