@@ -39,9 +39,9 @@ def build_parser() -> argparse.ArgumentParser:
     """One command per job. Required parameters are positional and the others are options."""
     parser = argparse.ArgumentParser(prog="muster", description="Run a passenger job on Spark.")
     commands = parser.add_subparsers(metavar="command", required=True)
-    for name, job in {"profile_table": profile_table, "ingest_files": ingest_files, **jobs()}.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+    for job in [profile_table, ingest_files, *jobs().values()]:
+        text = inspect.getdoc(job)
+        command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)
         _add_parameters(command, job)
         command.add_argument("--result", help="write the job's result to this new Parquet table")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.operators.joins import KEY_ROWS, Lookup
@@ -60,14 +60,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _choose_targets(edges: DataFrame, pass_no: int) -> Lookup:
     """For each node, the node of lowest priority that some chunk of edges connects it to."""
 
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(pass_no), node)
 
-    proposals = edges.select("a", "b", priority("a"), priority("b")).toDF("a", "b", "p_a", "p_b")
-    targets = (
-        proposals.mapInArrow(_propose_targets, "node long, target long, degree long")
-        .groupBy("node")
-        .agg(F.sum("degree").alias(KEY_ROWS), F.min_by("target", priority("target")).alias("target"))
+    ranked = edges.withColumns({"priority_a": priority("a"), "priority_b": priority("b")})
+    proposals = ranked.mapInArrow(_propose_targets, "node long, target long, degree long")
+    targets = proposals.groupBy("node").agg(
+        F.sum("degree").alias(KEY_ROWS), F.min_by("target", priority("target")).alias("target")
     )
     return Lookup.store(targets, ["node"])
 

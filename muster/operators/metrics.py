@@ -88,8 +88,9 @@ class RocAnalysis:
             )
             .where("first_no < next_no")
             .withColumn("point_no", F.explode(F.expr("sequence(int(first_no), int(next_no) - 1)")))
-            .withColumn("along", F.expr(f"(point_no * neg_total / {last} - neg_through) / neg"))
-            .selectExpr("point_no", "if(point_no = 0, 0, (pos_through + along * pos) / pos_total) tpr")
+            .withColumn("still_ahead", F.expr(f"neg_through - point_no * neg_total / {last}"))
+            .withColumn("height", F.expr("(pos_through - pos * still_ahead / neg) / pos_total"))
+            .selectExpr("point_no", "if(point_no = 0, 0, height) AS tpr")
         )
         ends = _areas(points, self._by).where("auc IS NOT NULL")
         grid = (

@@ -34,7 +34,7 @@ def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the passengers who lack a port or a fare, to judge how those should be filled."""
+    """List the passengers who lack a port or a fare, to decide how those should be filled."""
     no_port, no_fare = F.col("embarked").isNull(), F.col("fare").isNull()
     gap = F.when(no_port & no_fare, "both").when(no_port, "embarked").otherwise("fare")
     return (

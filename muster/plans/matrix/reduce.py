@@ -21,7 +21,8 @@ N_COMPONENTS = 15
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every feature into z-scores by its population standard deviation."""
-    return _learn_and_apply(Standardiser(NOT_FEATURES, population=True), spark, data_dir)
+    matrix = FEATURE_MATRIX.read(spark, data_dir)
+    return Standardiser(NOT_FEATURES, population=True).fit(_labelled(matrix)).transform(matrix)
 
 
 def select_k_best(
@@ -40,21 +41,22 @@ def select_k_best(
 
 def pca_projection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Project the rows, with -1 for gaps, on 15 principal components, saved as `model`."""
-    recipe = Recipe([FillNumbers(-1, NOT_FEATURES), PrincipalComponents(N_COMPONENTS, NOT_FEATURES)])
     folder = output_folder(spark, "pca_projection", output_dir)
-    return _learn_and_apply(recipe, spark, data_dir, f"{folder}/model").drop(LABEL)
+    directions = PrincipalComponents(N_COMPONENTS, NOT_FEATURES)
+    return _fill_and_project(FEATURE_MATRIX.read(spark, data_dir), directions, folder)
 
 
 def svd_projection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Project the uncentred rows, with -1 for gaps, on 15 singular directions, saved as `model`."""
-    recipe = Recipe([FillNumbers(-1, NOT_FEATURES), SingularDirections(N_COMPONENTS, NOT_FEATURES)])
     folder = output_folder(spark, "svd_projection", output_dir)
-    return _learn_and_apply(recipe, spark, data_dir, f"{folder}/model").drop(LABEL)
+    directions = SingularDirections(N_COMPONENTS, NOT_FEATURES)
+    return _fill_and_project(FEATURE_MATRIX.read(spark, data_dir), directions, folder)
 
 
 def scale_select_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise, fill, keep the twenty best features and project them on 15 components."""
-    return _learn_and_apply(Recipe(matrix_stages(N_COMPONENTS)), spark, data_dir).drop(LABEL)
+    matrix = FEATURE_MATRIX.read(spark, data_dir)
+    return Recipe(matrix_stages(N_COMPONENTS)).fit(_labelled(matrix)).transform(matrix).drop(LABEL)
 
 
 def isomap_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +71,7 @@ def _labelled(matrix: DataFrame) -> DataFrame:
     return matrix.where(F.col(LABEL).isNotNull())
 
 
-def _learn_and_apply(
-    learner: Estimator, spark: SparkSession, data_dir: str, save_to: str | None = None
-) -> DataFrame:
-    matrix = FEATURE_MATRIX.read(spark, data_dir)
-    model = learner.fit(_labelled(matrix))
-    if save_to:
-        model.save(save_to)
-    return model.transform(matrix)
+def _fill_and_project(matrix: DataFrame, directions: Estimator, folder: str) -> DataFrame:
+    model = Recipe([FillNumbers(-1, NOT_FEATURES), directions]).fit(_labelled(matrix))
+    model.save(f"{folder}/model")
+    return model.transform(matrix).drop(LABEL)

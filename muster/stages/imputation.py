@@ -56,7 +56,8 @@ class CohortMedianImputer(Learner):
     cohort: str = "true"
 
     def _fit(self, dataset: DataFrame) -> FillConstant:
-        medians = interpolated_quantiles(dataset.where(self.cohort), {self.target: [Fraction(1, 2)]})
+        members = dataset.where(self.cohort)
+        medians = interpolated_quantiles(members, {self.target: [Fraction(1, 2)]})
         return FillConstant(self.target, next(iter(medians[self.target]), None))
 
 

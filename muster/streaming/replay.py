@@ -56,23 +56,32 @@ def stream_model_scoring(
 ) -> DataFrame:
     """Score arriving test passengers with a saved forest and append them to `predictions`.
 
-    The forest is fitted in the first run only. Before it is saved it scores the passengers already
-    there, and that `batch_probability` lets users check that the reloaded model is the same one.
+    The forest is fitted in the first run only. Each score comes with the `batch_probability` that
+    the forest gave before it was saved, to show that nothing was lost in saving. Passengers who
+    arrived since then get theirs from a batch run of the saved forest.
     """
     folder = output_folder(spark, "stream_model_scoring", output_dir)
 
     def fit_and_save(path: str) -> None:
-        model = shallow_forest(n_trees).fit(TRAIN.read(spark, data_dir))
-        scored = model.transform(TEST.read(spark, data_dir))
-        scored.selectExpr(ID, "probability AS batch_probability").write.parquet(f"{path}/scores")
-        model.save(f"{path}/model")
+        forest = shallow_forest(n_trees).fit(TRAIN.read(spark, data_dir))
+        _batch_scores(forest, TEST.read(spark, data_dir)).write.parquet(f"{path}/scores")
+        forest.save(f"{path}/model")
 
     write_once(spark, f"{folder}/fitted", fit_and_save)
-    arrivals = TEST.stream(spark, data_dir, files_per_batch)
-    scored = TreeModel.load(f"{folder}/fitted/model").transform(arrivals)
+    saved = TreeModel.load(f"{folder}/fitted/model")
+    scored = saved.transform(TEST.stream(spark, data_dir, files_per_batch))
     predictions = append_available(
-        scored.select(ID, "probability", "prediction"), f"{folder}/predictions", f"{folder}/progress"
+        scored.select(ID, "probability", "prediction"),
+        f"{folder}/predictions",
+        f"{folder}/progress",
     )
-    return predictions.join(spark.read.parquet(f"{folder}/fitted/scores"), ID, "left").select(
+    before_saving = spark.read.parquet(f"{folder}/fitted/scores")
+    newcomers = TEST.read(spark, data_dir).join(before_saving, ID, "left_anti")
+    in_batch = before_saving.unionByName(_batch_scores(saved, newcomers))
+    return predictions.join(in_batch, ID, "left").select(
         ID, "probability", "batch_probability", "prediction"
     )
+
+
+def _batch_scores(forest: TreeModel, passengers: DataFrame) -> DataFrame:
+    return forest.transform(passengers).selectExpr(ID, "probability AS batch_probability")

@@ -94,7 +94,8 @@ def stream_late_label_accuracy(
     predicted = baseline_rules()["sex_only"].transform(TEST.read(spark, data_dir))
     tallies = tally_register(REGISTER.stream(spark, data_dir, files_per_batch))
     answers = UpsertTable(f"{folder}/answers", tallies.schema, REGISTER_KEY)
-    report = UpsertTable(f"{folder}/accuracy", StructType.fromDDL(_REPORT_COLUMNS), ["sex", "pclass"])
+    report_schema = StructType.fromDDL(_REPORT_COLUMNS)
+    report = UpsertTable(f"{folder}/accuracy", report_schema, ["sex", "pclass"])
 
     def current_accuracy() -> DataFrame:
         labelled = match_register(predicted, answers.read(spark))

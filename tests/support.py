@@ -113,3 +113,31 @@ def final_plan(df: DataFrame) -> str:
     """The physical plan as adaptive execution ran it."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def person_kinds(full_names: pd.Series) -> pd.Series:
+    """man, boy or woman, by the first word after a comma."""
+    men = ["Capt", "Don", "Major", "Col", "Rev", "Dr", "Sir", "Mr", "Jonkheer"]
+    kinds = dict.fromkeys(men, "man") | {"Master": "boy"}
+    return full_names.str.extract(r",\s(\w+)")[0].map(kinds).fillna("woman")
+
+
+def cohort_surnames(full_names: pd.Series) -> pd.Series:
+    """The text before the last comma for women and boys; missing for everyone else."""
+    has_one = full_names.str.contains(",") & (person_kinds(full_names) != "man")
+    return full_names.str.rpartition(",")[0].where(has_one)
+
+
+def assert_predicts_well(scores: pd.DataFrame, labels: pd.Series, accuracy: float, auc: float):
+    """Probabilities and predictions are consistent and reach both floors on the labelled ids."""
+    assert scores.probability.between(0, 1).all()
+    assert (scores.prediction == (scores.probability > 0.5)).all()
+    assert (scores.prediction[labels.index] == labels).mean() >= accuracy
+    assert pairwise_auc(labels, scores.probability[labels.index]) >= auc
+
+
+def read_predictions(folder: Path) -> dict[int, int]:
+    """A written prediction file, whose every part must have the header."""
+    written = pd.concat(map(pd.read_csv, folder.glob("part-*.csv")))
+    assert list(written) == ["PassengerId", "Survived"] and written.PassengerId.is_unique
+    return dict(zip(written.PassengerId, written.Survived))
