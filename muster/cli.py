@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muster.catalog import Job, jobs
 from muster.operators.profiling import profile
+from muster.passengers.models import FULL_TREES
 from muster.session import build_session
 from muster.sources.manifests import ingest, read_lines
 from muster.sources.sinks import write_table
@@ -43,6 +44,9 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)
         _add_parameters(command, job)
+        if preset := FULL_TREES.get(job.__name__):
+            meaning = ", ".join(f"{name} = {value}" for name, value in preset.items())
+            command.add_argument("--full-size", action="store_const", const=preset, help=meaning)
         command.add_argument("--result", help="write the job's result to this new Parquet table")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         command.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -65,6 +69,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, logging its reports and printing the start of its result."""
     options = vars(build_parser().parse_args(argv))
     job, path, n_shown, master = (options.pop(key) for key in ("job", "result", "show", "master"))
+    options.update(options.pop("full_size", None) or {})
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("muster").setLevel(logging.INFO)
     result = job(build_session(master), **options)

@@ -15,7 +15,7 @@ from muster.workspace import materialise
 
 KEY_ROWS = "_key_rows"
 
-MAX_HOT_KEYS = 4096
+MAX_HOT_KEYS = 16_384
 MIN_HOT_ROWS = 1000
 
 
@@ -23,19 +23,21 @@ MIN_HOT_ROWS = 1000
 class Lookup:
     """A stored table with one row per key, ready to be joined back to any number of rows.
 
-    Besides its keys and values, the table has the column `KEY_ROWS`: how many rows each key
-    had when the values were computed.
+    Besides its keys and values, the table has the column `KEY_ROWS`: how many rows each key had
+    when the values were computed. `n_rows` is that column's sum and `n_bytes` the table's size.
     """
 
     table: DataFrame
     keys: Sequence[str]
+    n_rows: int
     n_bytes: int
 
     @classmethod
     def store(cls, table: DataFrame, keys: Sequence[str]) -> Self:
         """Materialise and measure a table of flat columns that includes `KEY_ROWS`."""
         stored = materialise(table)
-        return cls(stored, list(keys), _size_in_bytes(stored))
+        n_rows, n_bytes = stored.agg(F.zeroifnull(F.sum(KEY_ROWS)), _total_bytes(table)).first()
+        return cls(stored, list(keys), n_rows, n_bytes)
 
     @classmethod
     def aggregate(
@@ -70,12 +72,10 @@ class Lookup:
         adaptive execution split a key that became hot only after the table was built.
         """
         keys = [column(key) for key in self.keys]
-        hot = (
-            self.table.where(F.col(KEY_ROWS) >= MIN_HOT_ROWS)
-            .orderBy(F.desc(KEY_ROWS))
-            .limit(MAX_HOT_KEYS)
-            .select(*keys, F.struct(*map(column, self.values)).alias("_hot"))
-        )
+        # No more than `MAX_HOT_KEYS` keys can each hold this share of the rows.
+        is_hot = F.col(KEY_ROWS) >= max(MIN_HOT_ROWS, self.n_rows / MAX_HOT_KEYS)
+        values = F.struct(*map(column, self.values))
+        hot = self.table.where(is_hot).select(*keys, values.alias("_hot"))
         settled = F.col("_hot").isNotNull()
         for key in [] if match_nulls else keys:
             settled |= key.isNull()
@@ -117,7 +117,7 @@ def join_on(
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its measured size allows; else leave it to shuffle."""
-    is_small = _size_in_bytes(table) <= broadcast_limit(table.sparkSession)
+    is_small = table.agg(_total_bytes(table)).first()[0] <= broadcast_limit(table.sparkSession)
     return F.broadcast(table) if is_small else table
 
 
@@ -128,8 +128,9 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def _total_bytes(table: DataFrame) -> Column:
+    """An aggregate for a flat table's uncompressed size."""
     texts = columns_of_type(table, StringType, BinaryType)
     row_size = [str(8 * (len(table.columns) + 1))]
     row_size += [f"coalesce(octet_length({quote(name)}), 0)" for name in texts]
-    return table.selectExpr(f"sum({' + '.join(row_size)})").first()[0] or 0
+    return F.expr(f"coalesce(sum({' + '.join(row_size)}), 0)")

@@ -13,8 +13,19 @@ from muster.sources.tables import ID, LABEL
 # Jobs grow this many trees unless told otherwise.
 DEFAULT_TREES = 20
 
-# The full-size tree counts, for runs where accuracy matters more than time.
-FULL_TREES = {"boosted": 3000, "shallow forest": 1100, "deep forest": 1750, "age forest": 100}
+# Each job's full-size tree counts, for runs where accuracy matters more than time.
+FULL_TREES = {
+    "model_impute_age": {"n_trees": 100},
+    "recipe_feature_table": {"age_trees": 100},
+    "boosted_survival_job": {"n_trees": 3000, "age_trees": 100},
+    "boosted_classifier": {"n_trees": 3000},
+    "forest_classifier": {"n_trees": 1100},
+    "stream_model_scoring": {"n_trees": 1100},
+    "forest_ensemble_job": {"n_trees": 1750},
+    "forest_cross_validation": {"n_trees": 1750},
+    "feature_importance": {"n_trees": 1750},
+    "oob_score": {"n_trees": 1750, "max_draws": 50},
+}
 
 HOLDOUT_SHARE, HOLDOUT_SEED = 0.2, 123
 N_FOLDS, FOLD_SEED = 5, 5

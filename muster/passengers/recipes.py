@@ -63,9 +63,10 @@ def surname_collapser() -> RareLevelCollapser:
     return RareLevelCollapser("last_name", NO_GROUP, ID)
 
 
-def outcome_encoder(group: str) -> GroupOutcomeEncoder:
+def outcome_encoder(group: str, fold: str | None = None) -> GroupOutcomeEncoder:
     """Survival in one of the `OUTCOME_GROUPS`. Needs `NameFeatures` and `FamilyFeatures`."""
-    return GroupOutcomeEncoder([OUTCOME_GROUPS[group]], group, LABEL, "is_woman_or_boy", ID)
+    keys = [OUTCOME_GROUPS[group]]
+    return GroupOutcomeEncoder(keys, group, LABEL, "is_woman_or_boy", ID, fold=fold)
 
 
 def shared_key_stages() -> list[Stage]:

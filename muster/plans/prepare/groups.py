@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.names import before_last_comma
-from muster.operators.group_means import with_group_means, with_out_of_fold_sums
+from muster.operators.group_means import out_of_fold_sums, with_group_means
 from muster.operators.splits import shuffled_fold
 from muster.passengers.columns import or_no_group
-from muster.passengers.models import family_grouper
+from muster.passengers.models import family_grouper, with_folds
 from muster.passengers.recipes import (
     OUTCOME_GROUPS,
     outcome_encoder,
@@ -20,6 +20,12 @@ from muster.stages.encoding import FrequencyEncoder
 from muster.stages.recipe import Recipe
 from muster.workspace import output_folder
 
+_OUTCOME_COLUMNS = [
+    f"{group}_{statistic}"
+    for group in OUTCOME_GROUPS
+    for statistic in ("n", LABEL, "cohort_n", f"cohort_{LABEL}", "rate", "cohort_rate")
+]
+
 
 def cohort_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group women and boys by surname, and let those left over join a group on their ticket.
@@ -69,7 +75,8 @@ def out_of_fold_encode(
     train = TRAIN.read(spark, data_dir)
     folded = train.withColumn("fold", shuffled_fold(train, ID, n_folds, seed))
     amounts = {"n_outside": F.lit(1), "survived_outside": F.col(LABEL)}
-    return with_out_of_fold_sums(folded, ["ticket"], "fold", amounts, ID).select(
+    outside = out_of_fold_sums(folded, ["ticket"], "fold", amounts, size="n_group")
+    return outside.attach(folded, ID).select(
         ID,
         "fold",
         "n_group",
@@ -88,10 +95,19 @@ def group_outcome_rates(
     encoders = [outcome_encoder(group) for group in OUTCOME_GROUPS]
     rates = Recipe([NameFeatures(), FamilyFeatures(), encoders]).fit(TRAIN.read(spark, data_dir))
     rates.save(f"{output_folder(spark, 'group_outcome_rates', output_dir)}/model")
-    statistics = ["n", LABEL, "cohort_n", f"cohort_{LABEL}", "rate", "cohort_rate"]
-    return rates.transform(read_passengers(spark, data_dir)).select(
-        "split", ID, *[f"{group}_{name}" for group in OUTCOME_GROUPS for name in statistics]
-    )
+    return rates.transform(read_passengers(spark, data_dir)).select("split", ID, *_OUTCOME_COLUMNS)
+
+
+def out_of_fold_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give training passengers the surname, ticket and cabin outcomes of the other folds only.
+
+    The plain group rates hold each passenger's own label, so a model trusts them more than they
+    deserve. These are the same features without that leak.
+    """
+    train = with_folds(TRAIN.read(spark, data_dir))
+    rows = FamilyFeatures().transform(NameFeatures().transform(train))
+    encoders = [outcome_encoder(group, fold="fold") for group in OUTCOME_GROUPS]
+    return Recipe([encoders]).fit_transform(rows)[1].select(ID, "fold", *_OUTCOME_COLUMNS)
 
 
 def shared_key_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM only interprets longer methods, which wide recipes and many models would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Spark frees a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep one state row per key for good, which must not have to fit on the heap.

@@ -86,7 +86,7 @@ def _describe(value: Any, parts: list[DataFrame | MLWritable]) -> Any:
         }
     if isinstance(value, Lookup):
         parts.append(value.table)
-        return {"table": len(parts) - 1, "keys": value.keys, "n_bytes": value.n_bytes}
+        return {"table": len(parts) - 1, "keys": value.keys, "size": [value.n_rows, value.n_bytes]}
     if isinstance(value, MLWritable):
         parts.append(value)
         return {"model": len(parts) - 1}
@@ -115,8 +115,8 @@ class _StageReader(MLReader):
                 stage = _stage_class(name)(**{n: self._restore(values[n], path) for n in values})
                 stage.uid = uid
                 return stage
-            case {"table": n, "keys": keys, "n_bytes": n_bytes}:
-                return Lookup(spark.read.parquet(f"{path}/part_{n}"), keys, n_bytes)
+            case {"table": n, "keys": keys, "size": size}:
+                return Lookup(spark.read.parquet(f"{path}/part_{n}"), keys, *size)
             case {"model": n}:
                 return DefaultParamsReader.loadParamsInstance(f"{path}/part_{n}", spark)
             case {"items": items}:
