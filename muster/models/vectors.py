@@ -1,20 +1,25 @@
 """From named columns to the feature vectors that MLlib's trees learn from."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from typing import Self, TypeVar
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
+from muster.concurrency import map_concurrently
 from muster.functions.missing import measure_sql
 from muster.functions.sqltext import quote
 from muster.operators.columns import columns_of_type, is_categorical, level_count
 from muster.stages.base import Learner, Step
 from muster.stages.encoding import LevelCodes, LevelEncoder
 
+Fitted = TypeVar("Fitted")
+
 FEATURES = "_features"
 TARGET = "_target"
 
@@ -23,6 +28,8 @@ MISSING_NUMBER = -1
 _TEXT_CODE = "_as_code"
 _MIN_ROWS_PER_PARTITION = 25_000
 _MAX_ROWS_PER_PARTITION = 1_000_000
+# Every running fit caches its own binned copy of the rows, so large tables are fitted in turn.
+_ROWS_IN_FLIGHT_PER_CORE = 500_000
 
 
 class Vectoriser(Learner):
@@ -83,22 +90,47 @@ def nominal(code: Column, n_values: int) -> Column:
     return code.cast("double").alias("code", metadata=attribute)
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Cached rows with the columns `FEATURES` and `TARGET`, for any number of fits."""
+
+    vector: FeatureVector
+    rows: DataFrame
+    fits_at_once: int
+
+    def where(self, condition: Column) -> Self:
+        """The part of the set that meets a condition."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def run_fits(self, fit: Callable[[int], Fitted], numbers: Iterable[int]) -> list[Fitted]:
+        """Call `fit` for each number, side by side as far as the cluster has room."""
+        return map_concurrently(self.rows.sparkSession, fit, numbers, self.fits_at_once)
+
+
 @contextmanager
-def training_rows(rows: DataFrame, id_col: str) -> Iterator[DataFrame]:
-    """`rows`, cached for the length of a fit, in partitions and an order that follow from the id.
+def training_set(
+    examples: DataFrame, vector: FeatureVector, id_col: str, keep: Sequence[str] = ()
+) -> Iterator[TrainingSet]:
+    """Cache `examples`, which have a `TARGET`, as vectors in an order that follows from the id.
 
     MLlib draws its samples by position. Fixing the positions makes a model independent of how its
     input was stored, and a lost partition is rebuilt exactly as it was.
     """
-    n_rows = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_rows = examples.count()
+    if not n_rows:
+        raise ValueError("There are no labelled rows to learn from.")
+    cores = examples.sparkSession.sparkContext.defaultParallelism
     partitions = max(
         min(n_rows // _MIN_ROWS_PER_PARTITION, cores), math.ceil(n_rows / _MAX_ROWS_PER_PARTITION)
     )
-    if not partitions:
-        raise ValueError("There are no labelled rows to learn from.")
-    arranged = rows.repartition(partitions, id_col).sortWithinPartitions(id_col).persist()
+    rows = (
+        examples.repartition(partitions, id_col)
+        .sortWithinPartitions(id_col)
+        .transform(vector.transform)
+        .select(id_col, *keep, TARGET, FEATURES)
+        .persist()
+    )
     try:
-        yield arranged
+        yield TrainingSet(vector, rows, max(1, cores * _ROWS_IN_FLIGHT_PER_CORE // n_rows))
     finally:
-        arranged.unpersist()
+        rows.unpersist()

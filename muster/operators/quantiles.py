@@ -21,6 +21,8 @@ from muster.functions.sqltext import quote
 from muster.operators.ordering import running_totals
 
 CELLS_PER_SPLIT = 4096
+# With many ranks to find, cells are split fewer ways, so that a scan collects about this many.
+_CELLS_PER_SCAN = 131_072
 
 # 64 bands per power of two, numbered in value order. 1100 exceeds any double's exponent.
 _BAND = "coalesce(int(sign(value)) * floor((least(log2(abs(double(value))), 1100) + 1100) * 64), 0)"
@@ -40,8 +42,8 @@ class SortedColumns:
     """Finds the values that numeric columns would have at given ranks if they were sorted.
 
     The first scan counts the known values in logarithmic bands. Each further scan splits only
-    the cells that hold a wanted rank, 4,096 ways, so a trillion distinct values take about four
-    scans. All columns share each scan, and only cell counts leave the executors.
+    the cells that hold a wanted rank, up to 4,096 ways, so a trillion distinct values take about
+    four scans. All columns share each scan, and only cell counts leave the executors.
     """
 
     def __init__(self, df: DataFrame, columns: Sequence[str]):
@@ -92,7 +94,8 @@ class SortedColumns:
         inside = self._values.join(F.broadcast(bounds), ["slot", "band"]).where(
             "value BETWEEN low AND high"
         )
-        step = F.expr(f"floor((value - low) / (high - low) * {CELLS_PER_SPLIT})")
+        ways = min(CELLS_PER_SPLIT, max(16, _CELLS_PER_SCAN // len(cells)))
+        step = F.expr(f"floor((value - low) / (high - low) * {ways})")
         return {cells[n]: parts for n, parts in _histograms(inside, "cell", step).items()}
 
 

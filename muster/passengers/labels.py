@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.operators.matching import attach_labels, tally_answers
-from muster.operators.reshape import stack
 from muster.sources.tables import ID, LABEL, REGISTER, TEST, TRAIN
 
 REGISTER_KEY = ["full_name", "age"]
@@ -20,17 +19,16 @@ def match_register(passengers: DataFrame, tallies: DataFrame) -> DataFrame:
     return attach_labels(passengers, tallies, REGISTER_KEY, LABEL, ID)
 
 
-def read_labelled_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test passengers with the label that the register settles, if there is a register."""
-    test = TEST.read(spark, data_dir)
+def with_true_labels(test: DataFrame, data_dir: str) -> DataFrame:
+    """Add the label that the folder's register settles; null where it does not, or is absent."""
+    spark = test.sparkSession
     if REGISTER.find(spark, data_dir) is None:
         return test.withColumn(LABEL, F.lit(None).cast("int"))
     tallies = tally_register(REGISTER.read(spark, data_dir))
     return match_register(test, tallies).drop("n_matches", "match_status")
 
 
-def read_labelled_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All passengers with their `split` and their label where it is known."""
-    return stack(
-        {"train": TRAIN.read(spark, data_dir), "test": read_labelled_test(spark, data_dir)}
-    )
+def read_labelled_splits(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The training and the test passengers, both with their label where it is known."""
+    test = with_true_labels(TEST.read(spark, data_dir), data_dir)
+    return {"train": TRAIN.read(spark, data_dir), "test": test}

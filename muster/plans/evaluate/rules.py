@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from muster.operators.profiling import aggregate_to_rows
 from muster.operators.reshape import stack
 from muster.passengers.columns import or_no_group, title
-from muster.passengers.labels import read_labelled_test
+from muster.passengers.labels import read_labelled_splits
 from muster.passengers.models import baseline_rules, family_fate
 from muster.passengers.steps import PersonKinds
 from muster.sources.tables import ID, LABEL, TRAIN
@@ -14,7 +14,7 @@ from muster.sources.tables import ID, LABEL, TRAIN
 
 def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the fixed rules on training and test passengers, as yardsticks for the models."""
-    splits = {"train": TRAIN.read(spark, data_dir), "test": read_labelled_test(spark, data_dir)}
+    splits = read_labelled_splits(spark, data_dir)
     scores = stack({split: _score_baselines(rows) for split, rows in splits.items()})
     return scores.select("rule_name", "split", "n_labelled", "n_correct").withColumn(
         "accuracy", F.try_divide("n_correct", "n_labelled")

@@ -7,9 +7,9 @@ from muster.functions.arithmetic import percent
 from muster.functions.missing import measure
 from muster.operators import outcomes
 from muster.operators.profiling import level_counts
-from muster.operators.reshape import part_of
+from muster.operators.reshape import part_of, stack
 from muster.passengers import columns
-from muster.passengers.labels import read_labelled_passengers
+from muster.passengers.labels import read_labelled_splits
 from muster.passengers.recipes import port_filler
 from muster.passengers.steps import PersonKinds
 from muster.sources.tables import ID, LABEL, TRAIN, read_passengers
@@ -49,7 +49,7 @@ def outcome_by_combination(spark: SparkSession, data_dir: str) -> DataFrame:
 def pairwise_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare survival in training and test for every pair of low-cardinality features."""
     features = ["pclass", "sex", "sibsp", "parch", "embarked"]
-    passengers = read_labelled_passengers(spark, data_dir)
+    passengers = stack(read_labelled_splits(spark, data_dir))
     rates = outcomes.rate_by_pair(passengers, features, LABEL, by=["split"])
     return rates.withColumnRenamed("rate", "survival_rate")
 

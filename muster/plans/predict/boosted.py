@@ -7,13 +7,13 @@ from muster.models.trees import BoostedTrees
 from muster.operators.metrics import accuracy
 from muster.operators.reshape import stack, union_all
 from muster.operators.splits import holdout_flag
-from muster.passengers.labels import read_labelled_test
+from muster.passengers.labels import with_true_labels
 from muster.passengers.models import DEFAULT_TREES, HOLDOUT_SEED, HOLDOUT_SHARE
 from muster.passengers.recipes import boosted_recipe
 from muster.sources.sinks import write_predictions, write_report, write_table
-from muster.sources.tables import ID, LABEL, TRAIN
+from muster.sources.tables import ID, LABEL, read_splits
 from muster.stages.base import Chain
-from muster.workspace import output_folder
+from muster.workspace import output_folder, use_all_cores
 
 
 def boosted_survival_job(
@@ -30,14 +30,14 @@ def boosted_survival_job(
     report of the accuracy on fitted, held-out and test passengers.
     """
     folder = output_folder(spark, "boosted_survival_job", output_dir)
-    train = TRAIN.read(spark, data_dir)
+    train, test = map(use_all_cores, read_splits(spark, data_dir).values())
     held_out = holdout_flag(train, ID, HOLDOUT_SHARE, HOLDOUT_SEED)
 
     recipe, fitted = boosted_recipe(age_trees).fit_transform(train.where(~held_out))
     trees = BoostedTrees(LABEL, ID, n_trees=n_trees).fit(fitted)
     Chain([recipe, trees]).save(f"{folder}/model")
 
-    unseen = {"held_out": train.where(held_out), "test": read_labelled_test(spark, data_dir)}
+    unseen = {"held_out": train.where(held_out), "test": with_true_labels(test, data_dir)}
     features = union_all(
         [stack({"fitted": fitted}, "part"), recipe.transform(stack(unseen, "part"))]
     )

@@ -19,7 +19,7 @@ from muster.passengers.models import (
 from muster.passengers.recipes import pooled_recipe
 from muster.sources.sinks import write_predictions, write_report, write_table
 from muster.sources.tables import FOLD_SCORES, ID, LABEL, TEST, read_passengers
-from muster.workspace import materialise, output_folder
+from muster.workspace import materialise, output_folder, use_all_cores
 
 
 def forest_ensemble_job(
@@ -36,7 +36,8 @@ def forest_ensemble_job(
     importances, and of the mean validation ROC curve.
     """
     folder = output_folder(spark, "forest_ensemble_job", output_dir)
-    matrix = materialise(pooled_recipe().fit_transform(read_passengers(spark, data_dir))[1])
+    _, features = pooled_recipe().fit_transform(use_all_cores(read_passengers(spark, data_dir)))
+    matrix = materialise(features)
     train, test = with_folds(part_of(matrix, "train")), part_of(matrix, "test")
     forest = deep_bagged_forest(n_trees, features=None, max_draws=max_draws)
     forests = FoldEnsemble(forest, N_FOLDS).fit(train)

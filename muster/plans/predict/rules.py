@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muster.operators.metrics import accuracy
 from muster.passengers.columns import or_no_group, title
-from muster.passengers.labels import read_labelled_test
+from muster.passengers.labels import read_labelled_splits
 from muster.passengers.models import baseline_rules, family_fate, family_grouper
 from muster.passengers.steps import PersonKinds
 from muster.sources.sinks import submission_path, write_predictions, write_report, write_table
-from muster.sources.tables import ID, LABEL, TEST, TRAIN
+from muster.sources.tables import ID, LABEL, TEST
 from muster.stages.recipe import Recipe
 from muster.workspace import output_folder
 
@@ -21,8 +21,9 @@ def group_fate_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = output_folder(spark, "group_fate_job", output_dir)
     recipe = Recipe([PersonKinds(), family_grouper(), family_fate("linked_group")])
-    model = recipe.fit(TRAIN.read(spark, data_dir))
-    predicted = model.transform(read_labelled_test(spark, data_dir)).select(
+    splits = read_labelled_splits(spark, data_dir)
+    model = recipe.fit(splits["train"])
+    predicted = model.transform(splits["test"]).select(
         ID,
         LABEL,
         "person_kind",

@@ -35,7 +35,7 @@ def use_all_cores(df: DataFrame) -> DataFrame:
     Only small tables are ever moved: a large one has enough partitions as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
+    return materialise(df.repartition(cores)) if 2 * df.rdd.getNumPartitions() <= cores else df
 
 
 def output_folder(spark: SparkSession, job: str, requested: str | None) -> str:
