@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins whose partitions all turn out this small are hashed rather than sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM only interprets longer methods, which wide recipes and many models would generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Spark frees a checkpoint once no DataFrame refers to it.

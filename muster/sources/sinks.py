@@ -60,10 +60,13 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
 
 
 def write_predictions(df: DataFrame, prediction: str, path: str) -> DataFrame:
-    """Write ids and predictions as a folder of headed CSV parts, and return what was written."""
-    df.select(ID, F.col(prediction).cast("int")).toDF(*PREDICTION_HEADER).write.csv(
-        path, header=True
-    )
+    """Write ids and predictions as a folder of headed CSV parts, and return what was written.
+
+    Predictions are tiny beside the rows they come from, so they are gathered into parts of a
+    useful size. A small table gives a single part, in id order.
+    """
+    rows = df.select(ID, F.col(prediction).cast("int")).hint("rebalance").sortWithinPartitions(ID)
+    rows.toDF(*PREDICTION_HEADER).write.csv(path, header=True)
     stored_as = "{} bigint, {} int".format(*PREDICTION_HEADER)
     return df.sparkSession.read.csv(path, stored_as, header=True).toDF(ID, prediction)
 

@@ -5,22 +5,13 @@ No input is ever too late, so these streams set no watermark.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from muster.operators.metrics import accuracy
 from muster.passengers.columns import is_woman_or_boy
-from muster.passengers.labels import REGISTER_KEY, match_register, tally_register
-from muster.passengers.models import baseline_rules
 from muster.sources.manifests import LINE_KEY, accepted, parse_lines, rejected
-from muster.sources.tables import ID, LABEL, MANIFEST_LINES, REGISTER, TEST, TRAIN
+from muster.sources.tables import ID, LABEL, MANIFEST_LINES, TRAIN
 from muster.stages.target_encoding import damped_rate
 from muster.streaming.stores import UpsertTable, process_available
-from muster.workspace import exists, output_folder
-
-_REPORT_COLUMNS = (
-    "sex string, pclass int, n_passengers bigint, n_labelled bigint, n_correct bigint,"
-    " accuracy double"
-)
+from muster.workspace import output_folder
 
 
 def stream_manifest_upsert(
@@ -77,34 +68,3 @@ def stream_group_statistics(
     tickets = UpsertTable(f"{folder}/tickets", counts.schema, ["ticket"])
     process_available(counts, tickets.upsert, f"{folder}/progress")
     return tickets.read(spark)
-
-
-def stream_late_label_accuracy(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Track the accuracy of the sex-only rule, by sex and class, as true outcomes come in.
-
-    Each batch updates the stored `answers` per name and age, and then the `accuracy` report.
-    An outcome that contradicts an earlier one withdraws that label.
-    """
-    folder = output_folder(spark, "stream_late_label_accuracy", output_dir)
-    predicted = baseline_rules()["sex_only"].transform(TEST.read(spark, data_dir))
-    tallies = tally_register(REGISTER.stream(spark, data_dir, files_per_batch))
-    answers = UpsertTable(f"{folder}/answers", tallies.schema, REGISTER_KEY)
-    report_schema = StructType.fromDDL(_REPORT_COLUMNS)
-    report = UpsertTable(f"{folder}/accuracy", report_schema, ["sex", "pclass"])
-
-    def current_accuracy() -> DataFrame:
-        labelled = match_register(predicted, answers.read(spark))
-        scores = accuracy(labelled, LABEL, "prediction", report.keys)
-        return scores.withColumnRenamed("n_rows", "n_passengers").select(*report.schema.names)
-
-    def update(changed: DataFrame, batch_no: int) -> None:
-        answers.upsert(changed, batch_no)
-        report.upsert(current_accuracy(), batch_no)
-
-    process_available(tallies, update, f"{folder}/progress")
-    return report.read(spark) if exists(spark, report.path) else current_accuracy()
