@@ -21,7 +21,7 @@ _OPTION_HELP = {
     "output_dir": "folder for the tables, models and reports that the job delivers",
     "n_trees": "number of trees in the model",
     "age_trees": "number of trees in the forest that fills ages",
-    "max_draws": "bootstrap draws per forest; more trees than this share them",
+    "n_blocks": "number of fits in which a forest is grown for out-of-bag scoring",
     "files_per_batch": "most files that the stream takes at a time",
 }
 
@@ -50,6 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--result", help="write the job's result to this new Parquet table")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         command.add_argument("--master", help="Spark master; by default that of spark-submit")
+        command.add_argument("--spark-log-level", default="WARN", help="(default: %(default)s)")
         command.set_defaults(job=job)
     return parser
 
@@ -72,5 +73,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options.update(options.pop("full_size", None) or {})
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("muster").setLevel(logging.INFO)
-    result = job(build_session(master), **options)
+    spark = build_session(master)
+    spark.sparkContext.setLogLevel(options.pop("spark_log_level"))
+    result = job(spark, **options)
     (write_table(result, path) if path else result).show(n_shown, truncate=40)

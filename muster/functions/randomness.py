@@ -18,9 +18,14 @@ from muster.functions.sqltext import literal, quote
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(16)))
 
 
+def derive_seed(purpose: str, seed: int) -> int:
+    """A seed of its own for one use of `seed`."""
+    return zlib.crc32(f"{purpose}:{seed}".encode())
+
+
 def draw_sql(id_col: str, purpose: str, seed: int) -> str:
     """SQL for a uniform 64-bit integer. Different bigint ids never get the same one."""
-    return f"xxhash64({literal(zlib.crc32(f'{purpose}:{seed}'.encode()))}, {quote(id_col)})"
+    return f"xxhash64({literal(derive_seed(purpose, seed))}, {quote(id_col)})"
 
 
 def uniform(id_col: str, purpose: str, seed: int) -> Column:

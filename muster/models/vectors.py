@@ -120,9 +120,8 @@ def training_set(
     if not n_rows:
         raise ValueError("There are no labelled rows to learn from.")
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    partitions = max(
-        min(n_rows // _MIN_ROWS_PER_PARTITION, cores), math.ceil(n_rows / _MAX_ROWS_PER_PARTITION)
-    )
+    busy_cores = min(n_rows // _MIN_ROWS_PER_PARTITION, cores)
+    partitions = max(2, busy_cores, math.ceil(n_rows / _MAX_ROWS_PER_PARTITION))
     rows = (
         examples.repartition(partitions, id_col)
         .sortWithinPartitions(id_col)

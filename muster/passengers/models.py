@@ -24,7 +24,7 @@ FULL_TREES = {
     "forest_ensemble_job": {"n_trees": 1750},
     "forest_cross_validation": {"n_trees": 1750},
     "feature_importance": {"n_trees": 1750},
-    "oob_score": {"n_trees": 1750, "max_draws": 50},
+    "oob_score": {"n_trees": 1750, "n_blocks": 3},
 }
 
 HOLDOUT_SHARE, HOLDOUT_SEED = 0.2, 123
@@ -57,10 +57,10 @@ def deep_forest(n_trees: int, features: Sequence[str] | None = BASIC_FEATURES) -
 
 
 def deep_bagged_forest(
-    n_trees: int, features: Sequence[str] | None = BASIC_FEATURES, max_draws: int | None = None
+    n_trees: int, features: Sequence[str] | None = BASIC_FEATURES, n_blocks: int | None = None
 ) -> BaggedForest:
     """The deeper forest, able to score its training rows out of bag."""
-    return BaggedForest(LABEL, ID, features, n_trees, **_DEEP_TREES, max_draws=max_draws)
+    return BaggedForest(LABEL, ID, features, n_trees, **_DEEP_TREES, n_blocks=n_blocks)
 
 
 def with_folds(training: DataFrame) -> DataFrame:

@@ -27,19 +27,19 @@ def forest_ensemble_job(
     data_dir: str,
     output_dir: str | None = None,
     n_trees: int = DEFAULT_TREES,
-    max_draws: int = 4,
+    n_blocks: int = 3,
 ) -> DataFrame:
     """Engineer both tables together, train five fold forests and average their test probabilities.
 
-    Each forest's trees share `max_draws` bootstrap draws; every draw costs one fit. Writes `scores`
-    and `predictions.csv`, and reports of each fold's ROC areas, out-of-bag accuracy and feature
+    Each forest grows in `n_blocks` fits, so that it can be scored out of bag. Writes `scores` and
+    `predictions.csv`, and reports of each fold's ROC areas, out-of-bag accuracy and feature
     importances, and of the mean validation ROC curve.
     """
     folder = output_folder(spark, "forest_ensemble_job", output_dir)
     _, features = pooled_recipe().fit_transform(use_all_cores(read_passengers(spark, data_dir)))
     matrix = materialise(features)
     train, test = with_folds(part_of(matrix, "train")), part_of(matrix, "test")
-    forest = deep_bagged_forest(n_trees, features=None, max_draws=max_draws)
+    forest = deep_bagged_forest(n_trees, features=None, n_blocks=n_blocks)
     forests = FoldEnsemble(forest, N_FOLDS).fit(train)
     _report_folds(forests, train, folder)
 

@@ -76,14 +76,14 @@ def feature_importance(
 
 
 def oob_score(
-    spark: SparkSession, data_dir: str, n_trees: int = DEFAULT_TREES, max_draws: int | None = None
+    spark: SparkSession, data_dir: str, n_trees: int = DEFAULT_TREES, n_blocks: int | None = None
 ) -> DataFrame:
     """Measure a forest without a holdout, scoring each passenger by the trees that missed them.
 
-    Every tree has its own bootstrap draw, unless `max_draws` makes many trees share fewer fits.
+    Every tree is fitted on its own full-size draw, unless `n_blocks` grows them in fewer fits.
     """
     train = TRAIN.read(spark, data_dir)
-    forest = deep_bagged_forest(n_trees, max_draws=max_draws).fit(train)
+    forest = deep_bagged_forest(n_trees, n_blocks=n_blocks).fit(train)
     scored = materialise(
         forest.out_of_bag(use_all_cores(train)).select(
             ID, LABEL, F.lit(n_trees).alias("n_trees"), "n_oob", "oob_probability", "oob_prediction"
