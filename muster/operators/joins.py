@@ -17,6 +17,7 @@ KEY_ROWS = "_key_rows"
 
 MAX_HOT_KEYS = 16_384
 MIN_HOT_ROWS = 1000
+_PROBE_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -52,30 +53,48 @@ class Lookup:
         """The columns that `attach` adds."""
         return [name for name in self.table.columns if name not in (*self.keys, KEY_ROWS)]
 
-    def attach(self, rows: DataFrame, id_col: str, *, match_nulls: bool = False) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, id_col: str, *, match_nulls: bool = False, foreign: bool = False
+    ) -> DataFrame:
         """Add the table's values to every row, or nulls where its key is not listed.
 
         A table measured to be within the session's broadcast threshold is broadcast, so the rows
         stay where they are. A larger one is joined by a shuffle that spreads hot keys by `id_col`.
+        `foreign` says that the rows come from another source than the table, whose counts then do
+        not tell which keys are hot. Finding those takes one more scan of the rows' keys.
         """
         rows = rows.drop(*self.values)
-        if self.n_bytes > broadcast_limit(rows.sparkSession):
-            return self._attach_by_shuffle(rows, id_col, match_nulls)
-        whole = F.broadcast(self.table.drop(KEY_ROWS))
-        return join_on(rows, whole, self.keys, "left", match_nulls=match_nulls)
+        if self.n_bytes <= broadcast_limit(rows.sparkSession):
+            whole = F.broadcast(self.table.drop(KEY_ROWS))
+            return join_on(rows, whole, self.keys, "left", match_nulls=match_nulls)
+        hot = self._entries_hot_in(rows) if foreign else self._hot_entries(MIN_HOT_ROWS)
+        return self._attach_by_shuffle(rows, hot, id_col, match_nulls)
 
-    def _attach_by_shuffle(self, rows: DataFrame, id_col: str, match_nulls: bool) -> DataFrame:
-        """Serve the commonest keys from a bounded broadcast and the others from a shuffle join.
+    def _hot_entries(self, min_rows: float) -> DataFrame:
+        # No more than `MAX_HOT_KEYS` keys can each hold this share of the rows.
+        return self.table.where(F.col(KEY_ROWS) >= max(min_rows, self.n_rows / MAX_HOT_KEYS))
+
+    def _entries_hot_in(self, rows: DataFrame) -> DataFrame:
+        """An entry, if only of nulls, for each key that is common in `rows`.
+
+        The keys are found in a sample. It decides which way a row takes, never what it gets.
+        """
+        sampled = Lookup.aggregate(rows.sample(_PROBE_SHARE, seed=0), self.keys)
+        keys = sampled._hot_entries(MIN_HOT_ROWS * _PROBE_SHARE).drop(KEY_ROWS)
+        listed = join_on(self.table, F.broadcast(keys), self.keys, "left_semi")
+        return join_on(keys, listed, self.keys, "left")
+
+    def _attach_by_shuffle(
+        self, rows: DataFrame, hot_entries: DataFrame, id_col: str, match_nulls: bool
+    ) -> DataFrame:
+        """Serve the hot keys from a broadcast and the others from a shuffle join.
 
         A row that needs nothing from the shuffle join is routed by its id instead of its key, so
         hot and null keys spread over all partitions. Both sides are plain shuffles, which lets
         adaptive execution split a key that became hot only after the table was built.
         """
         keys = [column(key) for key in self.keys]
-        # No more than `MAX_HOT_KEYS` keys can each hold this share of the rows.
-        is_hot = F.col(KEY_ROWS) >= max(MIN_HOT_ROWS, self.n_rows / MAX_HOT_KEYS)
-        values = F.struct(*map(column, self.values))
-        hot = self.table.where(is_hot).select(*keys, values.alias("_hot"))
+        hot = hot_entries.select(*keys, F.struct(*map(column, self.values)).alias("_hot"))
         settled = F.col("_hot").isNotNull()
         for key in [] if match_nulls else keys:
             settled |= key.isNull()

@@ -41,7 +41,7 @@ def attach_labels(
         .otherwise("conflict")
     )
     return (
-        answers.attach(keyed, id_col, match_nulls=True)
+        answers.attach(keyed, id_col, match_nulls=True, foreign=True)
         .withColumns(
             {
                 label: F.when(agree, F.col("lowest")),

@@ -12,7 +12,7 @@ from muster.functions.arithmetic import percent
 from muster.functions.missing import known, measure
 from muster.operators.columns import columns_of_type
 from muster.operators.joins import join_on
-from muster.operators.quantiles import group_medians, interpolated_quantiles
+from muster.operators.quantiles import group_medians, interpolated_quantiles, median
 from muster.operators.reshape import melt_levels, stack
 from muster.workspace import materialise
 
@@ -150,16 +150,17 @@ def level_inventory(train: DataFrame, test: DataFrame, features: Sequence[str])
     return join_on(levels.withColumn("presence", presence), F.broadcast(per_feature), ["feature"])
 
 
-def summarise_groups(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Per group: `n_rows`, `n_known`, and the exact median, mean and deviation of one column."""
-    moments = df.groupBy(*keys).agg(
+def summarise(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """`n_rows`, `n_known`, and a column's exact median, mean and deviation, overall or by group."""
+    summary = df.groupBy(*by).agg(
         F.count("*").alias("n_rows"),
+        F.count(measure(name)).alias("n_known"),
         F.avg(measure(name)).alias("mean"),
         F.stddev(measure(name)).alias("std"),
     )
-    return join_on(moments, group_medians(df, keys, name), keys, "left").select(
-        *keys,
-        "n_rows",
-        F.zeroifnull("n_known").alias("n_known"),
-        *[F.col(statistic).alias(f"{statistic}_{name}") for statistic in ("median", "mean", "std")],
-    )
+    if by:
+        summary = join_on(summary, group_medians(df, by, name).drop("n_known"), by, "left")
+    else:
+        summary = summary.withColumn("median", F.lit(median(df, name)).cast("double"))
+    named = [F.col(kind).alias(f"{kind}_{name}") for kind in ("median", "mean", "std")]
+    return summary.select(*by, "n_rows", "n_known", *named)

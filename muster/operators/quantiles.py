@@ -5,6 +5,7 @@ searched by narrowing histograms, which shuffles no rows, and groups by running
 """
 
 import math
+import statistics
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
@@ -161,6 +162,14 @@ def interpolated_quantiles(
     return {name: [read(name, place) for place in own] for name, own in places.items()}
 
 
+def median(df: DataFrame, name: str) -> float | None:
+    """A column's middle known value, or the mean of the middle two; None without any."""
+    column = SortedColumns(df, [name])
+    if not (n := column.counts[name]):
+        return None
+    return statistics.fmean(column.at({name: {(n + 1) // 2, n // 2 + 1}})[name].values())
+
+
 def approximate_quantiles(value: Column, shares: Sequence[float], rank_error: float) -> Column:
     """An aggregate of quantiles whose ranks are off by at most `rank_error` times the count."""
     # Merging many partial sketches can exceed their nominal error, so they are kept finer.

@@ -70,11 +70,9 @@ def level_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_age_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise age per sex and class, and for everyone under sex 'all' and class 0."""
-    own_and_overall = "inline(array(struct(sex, pclass), struct('all' AS sex, 0 AS pclass)))"
-    ages = read_passengers(spark, data_dir).selectExpr(own_and_overall, "age")
-    groups = profiling.summarise_groups(ages, ["sex", "pclass"], "age")
-    everyone = spark.sql("SELECT 'all' AS sex, 0 AS pclass")
-    return groups.join(everyone, ["sex", "pclass"], "full").fillna(0, ["n_rows", "n_known"])
+    passengers = read_passengers(spark, data_dir)
+    everyone = profiling.summarise(passengers, "age").selectExpr("'all' AS sex", "0 AS pclass", "*")
+    return profiling.summarise(passengers, "age", by=["sex", "pclass"]).unionByName(everyone)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,16 +38,13 @@ def holdout_family_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     people = PersonKinds().transform(TRAIN.read(spark, data_dir))
     rows = split_dataset(people, ID, LABEL, holdout_share=HOLDOUT_SHARE, seed=HOLDOUT_SEED).rows
-    is_fitted = ~F.col("held_out")
-    return (
-        rows.dropna(subset=["cohort_surname"])
-        .groupBy(F.col("cohort_surname").alias("group_name"))
-        .agg(
-            F.count_if(is_fitted).alias("n_fitting"),
-            F.count_if("held_out").alias("n_held_out"),
-            F.avg(F.when(is_fitted, F.col(LABEL))).alias("fitting_rate"),
-        )
+    family, held_out = F.col("cohort_surname"), F.col("held_out")
+    families = rows.groupBy(family.alias("group_name")).agg(
+        F.count(F.when(~held_out, family)).alias("n_fitting"),
+        F.count(F.when(held_out, family)).alias("n_held_out"),
+        F.avg(F.when(~held_out, F.col(LABEL))).alias("fitting_rate"),
     )
+    return families.where("n_fitting + n_held_out > 0")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Filling gaps with constants and medians. Null and NaN are both gaps."""
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +10,7 @@ from muster.functions.missing import known, measure
 from muster.functions.sqltext import column
 from muster.operators.columns import numeric_columns
 from muster.operators.joins import KEY_ROWS, Lookup
-from muster.operators.quantiles import (
-    approximate_group_medians,
-    group_medians,
-    interpolated_quantiles,
-)
+from muster.operators.quantiles import approximate_group_medians, group_medians, median
 from muster.stages.base import Learner, Step
 
 
@@ -56,9 +51,7 @@ class CohortMedianImputer(Learner):
     cohort: str = "true"
 
     def _fit(self, dataset: DataFrame) -> FillConstant:
-        members = dataset.where(self.cohort)
-        medians = interpolated_quantiles(members, {self.target: [Fraction(1, 2)]})
-        return FillConstant(self.target, next(iter(medians[self.target]), None))
+        return FillConstant(self.target, median(dataset.where(self.cohort), self.target))
 
 
 class GroupMedianImputer(Learner):

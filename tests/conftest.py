@@ -47,6 +47,7 @@ def spread_out(spark, monkeypatch):
     """Makes small tables take the paths of large ones: many partitions, shuffles and hot keys."""
     monkeypatch.setattr("muster.operators.joins.MIN_HOT_ROWS", 3)
     monkeypatch.setattr("muster.operators.joins.MAX_HOT_KEYS", 30)
+    monkeypatch.setattr("muster.operators.joins._PROBE_SHARE", 0.5)
     monkeypatch.setattr("muster.operators.quantiles.CELLS_PER_SPLIT", 4)
     with session_settings(spark, SPREAD_OUT):
         yield
