@@ -1,7 +1,8 @@
-"""Exact quantiles without holding a column or a group in one task.
+"""Quantiles without holding a column or a group in one task.
 
 Spark's `percentile` gathers every distinct value of a group in one buffer. Here whole columns are
-searched by narrowing histograms, which shuffles no rows, and groups by running totals.
+searched by narrowing histograms, which shuffles no rows, and groups by running totals. Both are
+exact; `sketch_quantiles` trades a bounded error for a single scan.
 """
 
 import math
@@ -24,6 +25,8 @@ from muster.operators.ordering import running_totals
 CELLS_PER_SPLIT = 4096
 # With many ranks to find, cells are split fewer ways, so that a scan collects about this many.
 _CELLS_PER_SCAN = 131_072
+# One task merges all partial sketches of a group, so their number must not grow with the table.
+_MAX_PARTIAL_SKETCHES = 8192
 
 # 64 bands per power of two, numbered in value order. 1100 exceeds any double's exponent.
 _BAND = "coalesce(int(sign(value)) * floor((least(log2(abs(double(value))), 1100) + 1100) * 64), 0)"
@@ -170,10 +173,27 @@ def median(df: DataFrame, name: str) -> float | None:
     return statistics.fmean(column.at({name: {(n + 1) // 2, n // 2 + 1}})[name].values())
 
 
-def approximate_quantiles(value: Column, shares: Sequence[float], rank_error: float) -> Column:
-    """An aggregate of quantiles whose ranks are off by at most `rank_error` times the count."""
+def sketch_quantiles(
+    df: DataFrame, keys: Sequence[str], name: str, shares: Iterable[float], rank_error: float
+) -> DataFrame:
+    """A column's `n_known`, `low`, `high` and approximate `quantiles`, for each group with values.
+
+    This is a single aggregation. A quantile's rank is off by at most `rank_error` times the count.
+    """
     # Merging many partial sketches can exceed their nominal error, so they are kept finer.
-    return F.percentile_approx(value, [float(share) for share in shares], math.ceil(4 / rank_error))
+    sketch = F.percentile_approx("_value", list(map(float, shares)), math.ceil(4 / rank_error))
+    return (
+        df.select(*keys, measure(name).alias("_value"))
+        .where("_value IS NOT NULL")
+        .coalesce(_MAX_PARTIAL_SKETCHES)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_known"),
+            F.min("_value").alias("low"),
+            F.max("_value").alias("high"),
+            sketch.alias("quantiles"),
+        )
+    )
 
 
 def group_medians(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -190,17 +210,3 @@ def group_medians(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         F.max("_n_total").alias("n_known"),
         ((F.min("_value") + F.max("_value")) / 2).alias("median"),
     )
-
-
-def approximate_group_medians(
-    df: DataFrame, keys: Sequence[str], name: str, rank_error: float
-) -> DataFrame:
-    """As `group_medians`, in a single aggregation with one small sketch per group."""
-    return (
-        df.where(measure(name).isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_known"),
-            approximate_quantiles(measure(name), [0.5], rank_error)[0].alias("median"),
-        )
-    )

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.sqltext import quote
-from muster.operators.joins import join_on
 from muster.operators.profiling import QUARTILES, aggregate_to_rows
-from muster.operators.quantiles import approximate_quantiles
+from muster.operators.quantiles import sketch_quantiles
 from muster.operators.reshape import melt_measures, union_all
 
 # 2^14 HyperLogLog registers have a standard error of 0.8%.
@@ -23,23 +22,15 @@ def approximate_quartiles(
     df: DataFrame, features: Sequence[str], rank_error: float = 0.001
 ) -> DataFrame:
     """Each numeric column's exact count and extremes, and its quartiles within `rank_error`."""
-    summaries = (
-        melt_measures(df, features)
-        .groupBy(F.col("measure").alias("feature"))
-        .agg(
-            F.count("*").alias("n_present"),
-            F.min("value").alias("min_value"),
-            approximate_quantiles(F.col("value"), list(QUARTILES.values()), rank_error).alias("q"),
-            F.max("value").alias("max_value"),
-        )
-    )
+    values = melt_measures(df, features).withColumnRenamed("measure", "feature")
+    summaries = sketch_quantiles(values, ["feature"], "value", QUARTILES.values(), rank_error)
     every_feature = df.sparkSession.tvf.explode(F.lit(list(features))).toDF("feature")
-    return join_on(every_feature, summaries, ["feature"], "left").select(
+    return every_feature.join(summaries, "feature", "left").select(
         "feature",
-        F.zeroifnull("n_present").alias("n_present"),
-        "min_value",
-        *[F.col("q")[n].alias(name) for n, name in enumerate(QUARTILES)],
-        "max_value",
+        F.zeroifnull("n_known").alias("n_present"),
+        F.col("low").alias("min_value"),
+        *[F.col("quantiles")[n].alias(name) for n, name in enumerate(QUARTILES)],
+        F.col("high").alias("max_value"),
     )
 
 

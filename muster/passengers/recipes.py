@@ -144,7 +144,10 @@ def pooled_recipe() -> Recipe:
             ],
             ColumnDropper(superseded, "^family_|^ticket_(rate|known)", keep=["split", *categories]),
             CHECKPOINT,
-            [EqualFrequencyBinner(POOLED_BINS), OneHotEncoder(categories)],
+            [
+                EqualFrequencyBinner(POOLED_BINS),
+                OneHotEncoder(categories, max_levels=32, strict=False),
+            ],
             ColumnDropper(list(POOLED_BINS), drop_text=False),
             Standardiser(NOT_FEATURES, population=True),
         ]

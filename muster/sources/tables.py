@@ -27,14 +27,19 @@ def read_csv(
     schema: StructType | None = None,
     headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read headed RFC 4180 files, with empty fields as null.
+    """Read RFC 4180 files with one record per line and the same header. Empty fields are null.
 
     With a `schema`, columns are found by name in any order or case, under their own name or the
     one in `headers`, and a value that does not fit its type is an error. Without one, types are
     inferred, which costs a scan.
     """
     text = spark.read.csv(
-        path, header=True, escape='"', inferSchema=schema is None, mode="FAILFAST"
+        path,
+        header=True,
+        escape='"',
+        enforceSchema=False,
+        inferSchema=schema is None,
+        mode="FAILFAST",
     )
     if schema is None:
         return text

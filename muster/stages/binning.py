@@ -10,11 +10,7 @@ from muster.functions.binning import cuts_below, pick
 from muster.functions.missing import measure, measure_sql
 from muster.operators.columns import as_categorical
 from muster.operators.profiling import aggregate_to_rows
-from muster.operators.quantiles import (
-    approximate_quantiles,
-    interpolated_quantiles,
-    observed_quantiles,
-)
+from muster.operators.quantiles import interpolated_quantiles, observed_quantiles, sketch_quantiles
 from muster.operators.reshape import melt_measures
 from muster.stages.base import Learner, Step
 
@@ -40,9 +36,9 @@ class QuantileBinner(Learner):
         if self.rank_error is None:
             found = observed_quantiles(dataset, dict.fromkeys(self.columns, shares))
         else:
-            sketch = approximate_quantiles(F.col("value"), shares, self.rank_error)
-            by_measure = melt_measures(dataset, self.columns).groupBy("measure")
-            found = dict(by_measure.agg(sketch).collect())
+            values = melt_measures(dataset, self.columns)
+            sketched = sketch_quantiles(values, ["measure"], "value", shares, self.rank_error)
+            found = dict(sketched.select("measure", "quantiles").collect())
         keep = list if self.keep_equal_cuts else set
         cuts = {name: sorted(keep(found.get(name, ()))) for name in self.columns}
         return Bins(cuts, self.suffix, self.missing_bin, self.as_numbers)

@@ -11,9 +11,10 @@ from pyspark.sql.types import ArrayType, NumericType, StructField
 from muster.concurrency import map_concurrently
 from muster.functions.missing import known
 from muster.functions.sqltext import column
-from muster.operators.columns import as_categorical, columns_of_type
+from muster.operators.columns import as_categorical
 from muster.operators.joins import KEY_ROWS, Lookup, join_on
 from muster.operators.ordering import number_rows
+from muster.operators.profiling import level_counts
 from muster.operators.reshape import melt_levels, union_all
 from muster.stages.base import Learner, Step
 
@@ -27,6 +28,7 @@ class TooManyLevels(ValueError):
 
     def __init__(self, name: str, n_levels: int, max_levels: int):
         super().__init__(f"Column {name} has {n_levels} levels; at most {max_levels} are allowed.")
+        self.column = name
 
 
 def sorted_levels(
@@ -47,10 +49,11 @@ def sorted_levels(
         else:
             del levels[name]
             errors.append(TooManyLevels(name, n_levels, max_levels))
-    numeric = columns_of_type(df, NumericType)
-    for name, own in levels.items():
-        own.sort(key=Decimal if name in numeric else None)
-    return levels, errors
+    return {name: _in_order(own, df.schema[name]) for name, own in levels.items()}, errors
+
+
+def _in_order(levels: Sequence[str], field: StructField) -> list[str]:
+    return sorted(levels, key=Decimal if isinstance(field.dataType, NumericType) else None)
 
 
 def _place_among(levels: Sequence[str], field: StructField) -> Column:
@@ -112,16 +115,28 @@ class LevelCodes(Step):
 
 
 class OneHotEncoder(Learner):
-    """Learns one 0/1 column per level, named `<column>_1`, `<column>_2`, ... None is dropped."""
+    """Learns one 0/1 column per sorted level, named `<column>_1`, `<column>_2`, ...
+
+    No level is left out as a baseline. A column with more than `max_levels` levels raises
+    `TooManyLevels`. If not `strict`, its commonest levels get the indicators instead, which suits
+    free text with a long tail of misspellings.
+    """
 
     columns: Sequence[str]
     max_levels: int = 1000
+    strict: bool = True
 
     def _fit(self, dataset: DataFrame) -> "Indicators":
         levels, errors = sorted_levels(dataset, self.columns, self.max_levels)
-        if errors:
-            raise errors[0]
-        return Indicators(levels)
+        for error in errors:
+            if self.strict:
+                raise error
+            log.warning("%s The rarer ones are treated as unseen.", error)
+            counts = level_counts(dataset, [error.column])
+            commonest = counts.orderBy(F.desc("n_rows"), "level_text").limit(self.max_levels)
+            texts = [row.level_text for row in commonest.collect()]
+            levels[error.column] = _in_order(texts, dataset.schema[error.column])
+        return Indicators({name: levels[name] for name in self.columns})
 
 
 class Indicators(Step):

@@ -10,7 +10,7 @@ from muster.functions.missing import known, measure
 from muster.functions.sqltext import column
 from muster.operators.columns import numeric_columns
 from muster.operators.joins import KEY_ROWS, Lookup
-from muster.operators.quantiles import approximate_group_medians, group_medians, median
+from muster.operators.quantiles import group_medians, median, sketch_quantiles
 from muster.stages.base import Learner, Step
 
 
@@ -67,7 +67,8 @@ class GroupMedianImputer(Learner):
         if self.rank_error is None:
             medians = group_medians(dataset, self.keys, self.target)
         else:
-            medians = approximate_group_medians(dataset, self.keys, self.target, self.rank_error)
+            sketched = sketch_quantiles(dataset, self.keys, self.target, [0.5], self.rank_error)
+            medians = sketched.withColumn("median", F.col("quantiles")[0])
         table = medians.select(
             *self.keys,
             F.col("n_known").alias(KEY_ROWS),
