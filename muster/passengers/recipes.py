@@ -48,6 +48,11 @@ def fare_imputer(rank_error: float | None = None, keep_count: bool = False) -> G
     return GroupMedianImputer("fare", ["pclass", "parch", "sibsp"], ID, rank_error, keep_count)
 
 
+def lone_fare_imputer() -> CohortMedianImputer:
+    """One fare for all gaps: that of the commonest passenger, who travels alone in third class."""
+    return CohortMedianImputer("fare", "pclass = 3 AND parch = 0 AND sibsp = 0")
+
+
 def age_by_group_imputer() -> GroupMedianImputer:
     """Ages by sex and class."""
     return GroupMedianImputer("age", ["sex", "pclass"], ID)
@@ -123,7 +128,7 @@ def pooled_cleaning_stages() -> list[Stage]:
     """Fill age, fare and port, and replace cabin by deck. None needs another's output."""
     return [
         age_by_group_imputer(),
-        CohortMedianImputer("fare", "pclass = 3 AND parch = 0 AND sibsp = 0"),
+        lone_fare_imputer(),
         port_filler(),
         CabinToDeck(),
     ]

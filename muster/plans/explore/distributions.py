@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from muster.functions.missing import measure
 from muster.operators.distributions import histogram, kernel_density
-from muster.passengers.recipes import age_by_group_imputer
+from muster.passengers.recipes import POOLED_BINS, age_by_group_imputer, lone_fare_imputer
 from muster.sources.tables import LABEL, TRAIN, read_passengers
 from muster.stages.binning import EqualFrequencyBinner, QuantileBinner
-from muster.stages.recipe import Recipe
+from muster.stages.recipe import Recipe, Stage
 from muster.workspace import output_folder
 
 _MEASURES = ["age", "fare"]
@@ -32,13 +32,22 @@ def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_bin_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count outcomes per age decile after filling, and show where the filled ages pile up."""
-    passengers = read_passengers(spark, data_dir).withColumn("filled", measure("age").isNull())
-    recipe = Recipe([age_by_group_imputer(), EqualFrequencyBinner({"age": 10}, with_edges=True)])
-    _, binned = recipe.fit_transform(passengers)
+    return _outcomes_per_bin(read_passengers(spark, data_dir), "age", age_by_group_imputer())
+
+
+def fare_bin_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count outcomes in the 13 fare intervals after filling, to see how survival follows fare."""
+    return _outcomes_per_bin(read_passengers(spark, data_dir), "fare", lone_fare_imputer())
+
+
+def _outcomes_per_bin(passengers: DataFrame, name: str, imputer: Stage) -> DataFrame:
+    """Fill and bin a measure as the forest ensemble does, and count what each bin holds."""
+    recipe = Recipe([imputer, EqualFrequencyBinner({name: POOLED_BINS[name]}, with_edges=True)])
+    _, binned = recipe.fit_transform(passengers.withColumn("filled", measure(name).isNull()))
     return (
-        binned.dropna(subset=["age"])
-        .withColumnsRenamed({"age_lower": "lower_edge", "age_upper": "upper_edge"})
-        .groupBy("age_bin", "lower_edge", "upper_edge")
+        binned.dropna(subset=[name])
+        .withColumnsRenamed({f"{name}_lower": "lower_edge", f"{name}_upper": "upper_edge"})
+        .groupBy(f"{name}_bin", "lower_edge", "upper_edge")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if("filled").alias("n_filled"),
