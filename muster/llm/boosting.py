@@ -31,7 +31,8 @@ class BoostedTrees:
         bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, x.T)])
         bias = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
         features, last_bins = np.zeros((2, n_trees, 2**depth - 1), np.int64)
-        leaves, margins, rows = np.zeros((n_trees, 2**depth)), np.full(len(y), bias), np.arange(len(y))
+        leaves = np.zeros((n_trees, 2**depth))
+        margins, rows = np.full(len(y), bias), np.arange(len(y))
         for tree in range(n_trees):
             p = 1 / (1 + np.exp(-margins))
             pull, curvature, node = y - p, p * (1 - p), np.zeros(len(y), np.int64)
@@ -50,7 +51,8 @@ class BoostedTrees:
         trees, rows = np.arange(len(self.leaves)), np.arange(len(x))[:, None]
         node = np.zeros((len(x), len(trees)), np.int64)
         for _ in range(self.features.shape[1].bit_length()):
-            node = 2 * node + 1 + (x[rows, self.features[trees, node]] > self.thresholds[trees, node])
+            goes_right = x[rows, self.features[trees, node]] > self.thresholds[trees, node]
+            node = 2 * node + 1 + goes_right
         return self.bias + self.leaves[trees, node - self.features.shape[1]].sum(axis=1)
 
 

@@ -23,7 +23,9 @@ _MORE_DARTS = (np.cumsum([1 / math.e / math.factorial(n) for n in range(14)]) *
 _DARTS_PER_STEP = 60_000
 
 
-def signatures(elements: np.ndarray, weights: np.ndarray, sizes: np.ndarray, size: int) -> np.ndarray:
+def signatures(
+    elements: np.ndarray, weights: np.ndarray, sizes: np.ndarray, size: int
+) -> np.ndarray:
     """One row of `size` 64-bit values for each weighted set.
 
     The sets lie end to end, with `sizes[i]` distinct hashed `elements` of positive weight in set
@@ -76,7 +78,7 @@ def _darts(elements: np.ndarray, weights: np.ndarray, max_ranks: np.ndarray) ->
 
 
 def _darts_in_grids(seeds: np.ndarray, across: np.ndarray, up: np.ndarray) -> tuple:
-    """The grid, height and hash of the darts within `across` by `up` cells of each grid's corner."""
+    """The grid, height and hash of the darts within `across` by `up` cells of a grid's corner."""
     n_across = np.ceil(across).astype(np.int64)
     grid, cell = expand(n_across * np.ceil(up).astype(np.int64))
     y, x = np.divmod(cell, n_across[grid])

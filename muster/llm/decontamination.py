@@ -25,7 +25,7 @@ _FILTER_BITS = 24
 _FIRST_SEARCH_LENGTH = 32
 _TILE = pa.struct([(name, pa.int32()) for name in ("item_start", "doc_start", "length")])
 _OVERLAPS = pa.schema(
-    {"doc_id": pa.int64(), "item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)}
+    dict(doc_id=pa.int64(), item_id=pa.int64(), coverage=pa.float64(), tiles=pa.list_(_TILE))
 )
 
 
@@ -52,7 +52,8 @@ def find_overlaps(
     corpus = one_row_per_id(id_and_text(docs))
     items = benchmark.select(F.col("item_id").cast("long"), clean_text("text").alias("text"))
     items = one_row_per_id(items, "item_id")
-    n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / block_bytes)
+    n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
+    n_blocks = math.ceil(n_bytes / block_bytes)
 
     def scan(block: int) -> DataFrame:
         index = _SeedIndex(items.where(bucket(n_blocks, "item_id") == block).toArrow(), min_tile)

@@ -57,8 +57,8 @@ def nearest_codes(queries: DataFrame, items: DataFrame, k: int = 10) -> DataFram
     queries, items = _stored_codes(queries), _stored_codes(items)
     n_queries, n_shards = queries.count(), items.count() // CODES_PER_SHARD + 1
     idle_cores = items.sparkSession.sparkContext.defaultParallelism // n_shards
-    n_blocks = max(n_queries // QUERIES_PER_BLOCK, min(idle_cores, n_queries // MIN_QUERIES_PER_BLOCK))
-    n_blocks += n_blocks * QUERIES_PER_BLOCK <= n_queries
+    busy_cores = min(idle_cores, n_queries // MIN_QUERIES_PER_BLOCK)
+    n_blocks = max(n_queries // QUERIES_PER_BLOCK + 1, busy_cores)
 
     def cells(rows: DataFrame, first: Column, n_cells: int, stride: int):
         numbers = F.sequence(first, first + (n_cells - 1) * stride, F.lit(stride))

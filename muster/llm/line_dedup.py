@@ -85,7 +85,8 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8)
 
     Returns `doc_id`, `line_no`, and in `earlier_doc_id` and `earlier_line_no` the line's first
     exact copy or else the earliest line near it. Null texts have no lines. Rows without an id are
-    left out, rows that share one count once with their greatest text, and other columns are ignored.
+    left out, rows that share one count once with their greatest text, and other columns are
+    ignored.
     """
     return _repeated_lines(one_row_per_id(id_and_text(docs)), max_edits, min_words)
 
@@ -195,12 +196,12 @@ def _segments(rolling: RollingHash, starts: np.ndarray, counts: np.ndarray, k: i
     edits before and `k - i` after it, which bounds how far it is shifted in the longer line
     (Li, Deng, Wang and Feng, 2011). Each line plays the longer one for every possible length.
     """
-    columns = []
+    columns, ends = [], starts + counts
     for surplus in range(k + 1):
         cuts = [starts + (counts - surplus) * i // (k + 1) for i in range(k + 2)]
         for i in range(k + 1):
             for shift in range(max(-i, surplus - (k - i)), min(i, surplus + (k - i)) + 1):
-                first, end = (np.clip(cut + shift, starts, starts + counts) for cut in cuts[i : i + 2])
+                first, end = np.clip([cuts[i] + shift, cuts[i + 1] + shift], starts, ends)
                 columns.append(mix(rolling.of(first, end), i))
     return np.column_stack(columns)
 

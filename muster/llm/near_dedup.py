@@ -13,6 +13,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -120,7 +121,8 @@ def _link_up(members: DataFrame, texts: DataFrame, measure: "_Measure") -> DataF
     large = large.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     undecided = _divided(large.withColumn("component", F.coalesce("component", "doc_id")))
     if not undecided.isEmpty():
-        undecided = _divided(filter_by_id(undecided, _isolated(undecided, texts, measure), keep=False))
+        isolated = _isolated(undecided, texts, measure)
+        undecided = _divided(filter_by_id(undecided, isolated, keep=False))
     if undecided.isEmpty():
         return components
     return _components(links.union(_verify(_cross_tiles(undecided), texts, measure)))
@@ -153,7 +155,8 @@ def _divided(members: DataFrame) -> DataFrame:
         _n_blocks(core["n"], core["weight"]).alias("n_core"),
         _n_blocks(F.sum("n") - core["n"], F.sum("weight") - core["weight"]).alias("n_loose"),
     )
-    return materialise(Lookup.store(layouts, ["pivot"]).attach(members, "doc_id").where("n_loose > 0"))
+    laid_out = Lookup.store(layouts, ["pivot"]).attach(members, "doc_id")
+    return materialise(laid_out.where("n_loose > 0"))
 
 
 def _isolated(members: DataFrame, texts: DataFrame, measure: "_Measure") -> DataFrame:
@@ -163,10 +166,11 @@ def _isolated(members: DataFrame, texts: DataFrame, measure: "_Measure") -> Data
     """
     docs = materialise(members.select("doc_id", "weight", "component").distinct())
     n_slices = math.ceil(docs.agg(F.sum("weight")).first()[0] / SHINGLES_PER_BLOCK)
-    entries = "array<struct<shingle:long,doc_id:long,component:long,shared:boolean>>"
+    entry = "struct<shingle:long,doc_id:long,component:long,shared:boolean>"
+    schema = f"slice long, rows array<{entry}>"
     confined = (
         texts.join(docs.hint("shuffle_hash"), "doc_id")
-        .mapInArrow(lambda rows: measure.deal_shingles(rows, n_slices), f"slice long, rows {entries}")
+        .mapInArrow(partial(measure.deal_shingles, n_slices=n_slices), schema)
         .groupBy("slice")
         .applyInArrow(_count_confined, "doc_id long, confined long")
         .groupBy("doc_id")

@@ -1,8 +1,8 @@
 """Packing tokenized documents into training sequences by the Harmonic rule (Lee and Lee, 1985).
 
-A piece longer than `1 / (k + 1)` and at most `1 / k` of the capacity is of class `k`, and a sequence
-holds exactly `k` pieces of that class. A piece's class does not depend on any other piece, so every
-task packs its own documents in one pass: nothing is sorted, shuffled or collected.
+A piece longer than `1 / (k + 1)` and at most `1 / k` of the capacity is of class `k`, and a
+sequence holds exactly `k` pieces of that class. A piece's class does not depend on any other, so
+every task packs its own documents in one pass: nothing is sorted, shuffled or collected.
 """
 
 import itertools
@@ -33,7 +33,7 @@ def pack_documents(
 
     A piece that would leave its class's sequences less than `min_fill` full is cut down to the
     size of the next class, and its rest is placed likewise. So padding stays near `1 - min_fill`,
-    and 0 gives the plain rule, under which only overlong documents and a task's last pieces are cut.
+    and 0 gives the plain rule, which cuts only overlong documents and a task's last pieces.
 
     Returns one row per piece: `doc_id`, its `start` and `length` among the document's `doc_tokens`,
     its `sequence_id` and `offset` there, and its `ids` as little-endian unsigned 32-bit numbers.

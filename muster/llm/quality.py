@@ -57,9 +57,9 @@ class QualityClassifier:
         cost of scoring a document. Copies of a text count once, and blank texts not at all.
         """
         sample = labelled_sample(docs, labels, label, max_labelled)
-        terms = map_texts(_term_lists, "text", "array<float>")
-        rows = sample.select(F.xxhash64("text", "label").alias("order"), "label", terms.alias("terms"))
-        rows = rows.toArrow().sort_by("order")
+        terms = map_texts(_term_lists, "text", "array<float>").alias("terms")
+        order = F.xxhash64("text", "label").alias("order")
+        rows = sample.select(order, "label", terms).toArrow().sort_by("order")
         matrix = rows["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _N_TERMS)
         has_terms = matrix.any(axis=1)
         projection = _singular_directions(matrix, n_dimensions)
@@ -89,8 +89,8 @@ class QualityClassifier:
             least = np.maximum(np.partition(cosines, -k, axis=1)[:, -k], np.float32(1e-6))
             doc, neighbour = np.nonzero(cosines >= least[:, None])
             weights = cosines[doc, neighbour]
-            good, total = np.bincount(doc, weights * self.labels[neighbour]), np.bincount(doc, weights)
-            scores[start + doc] = good[doc] / total[doc]
+            good = np.bincount(doc, weights * self.labels[neighbour])
+            scores[start + doc] = good[doc] / np.bincount(doc, weights)[doc]
         return scores * terms.any(axis=1)
 
 

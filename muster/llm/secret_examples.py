@@ -21,20 +21,21 @@ _ALPHABETS = {
     "U": string.ascii_uppercase + string.digits,
 }
 # Formats that give a secret away wherever it stands.
-_EVIDENT_SECRETS = """ghp_{m36} glpat-{u20} xoxb-{d12}-{d12}-{m24} sk_live_{m24} sk-{m32-48} hf_{m34}
-    npm_{m36} AIza{u35} AKIA{U16} ASIA{U16} SG.{u22}.{u43} eyJ{m17-33}.eyJ{m30-90}.{u43} {h32-64}
-    {H32-64} {m28-48}""".split()
+_EVIDENT_SECRETS = """ghp_{m36} glpat-{u20} xoxb-{d12}-{d12}-{m24} sk_live_{m24} sk-{m32-48}
+    hf_{m34} npm_{m36} AIza{u35} AKIA{U16} ASIA{U16} SG.{u22}.{u43} eyJ{m17-33}.eyJ{m30-90}.{u43}
+    {h32-64} {H32-64} {m28-48}""".split()
 # Formats that are secrets only where something introduces them as such.
 _INTRODUCED_SECRETS = """{m10-24} {b40} {b22}== {u20-43} {h16-30} {U16-32} {word}{d2-4}{Word}
     {h8}-{h4}-{h4}-{h4}-{h12}""".split()
-_SECRET_NAMES = """password passwd pwd passphrase secret client_secret token auth_token api_key apiKey
-    access_key private_key secret_key credentials DB_PASSWORD SECRET_KEY API_TOKEN""".split()
+_SECRET_NAMES = """password passwd pwd passphrase secret client_secret token auth_token api_key
+    apiKey access_key private_key secret_key credentials DB_PASSWORD SECRET_KEY API_TOKEN""".split()
 _HARMLESS_NAMES = """name user host port path url id request_id version timeout color email region
     level enabled title max_tokens password_length key_count {word} {word}_{word}""".split()
 # Harmless strings that have digits, mixed case or glue characters as secrets do.
 _LOOKALIKES = """{d1-4} {d5-19} {d16} {d1-3}.{d1-3}.{d1-3}.{d1-3} {d1}.{d1-2} v{d1}.{d1-2}.{d1-2}
-    {d4}-{d2}-{d2} {d2}:{d2}:{d2} +{d1-2} ({d3}) {d3}-{d4} #{h6} {h7} {word}.{d2}@{word}{d1}.{word}.com
-    {word}@{word}.org https://{word}.{word}.net/{word}/{d3-6}?{word}={d1-2} /{word}/{word}/{word}.{a3}
+    {d4}-{d2}-{d2} {d2}:{d2}:{d2} +{d1-2} ({d3}) {d3}-{d4} #{h6} {h7}
+    {word}.{d2}@{word}{d1}.{word}.com {word}@{word}.org
+    https://{word}.{word}.net/{word}/{d3-6}?{word}={d1-2} /{word}/{word}/{word}.{a3}
     {word}{Word}{Word} {Word}{Word}{Word}{Word} {word}_{word}_{word} {WORD}_{WORD} {word}{d1-3}
     {WORD}-{WORD} {word}-{word} {h8}-{h4}-{h4}-{h4}-{h12} {a16-30} {word}{word}{word}é""".split()
 _PLACEHOLDERS = "null None true false ${{WORD}_{WORD}} <{word}> os.environ {word}.{word}()".split()
@@ -61,12 +62,11 @@ def made_up_examples(n: int = 3000, seed: int = 0) -> Iterator[tuple[str, list[t
 
 
 def _prose(rng: random.Random) -> str:
-    words = rng.choices([["{word}"] * 8 + ["{Word}"], ["{WORD}"]], [9, 1])[0]
-    gaps = rng.choices([[" "] * 12 + [", ", ". ", ".\n", ": "], ["! ", "? ", " - ", " "]], [9, 1])[0]
-    parts = []
-    for kind in rng.choices(range(4), [86, 7, 3, 4], k=rng.randint(1, 36)):
-        part = _statement(rng) if kind == 3 else rng.choice((words, _LOOKALIKES, _SECRET_NAMES)[kind])
-        parts += [part, rng.choice(gaps)]
+    words = ["{word}"] * 8 + ["{Word}"] if rng.random() < 0.9 else ["{WORD}"]
+    gaps = [" "] * 12 + [", ", ". ", ".\n", ": "] if rng.random() < 0.9 else ["! ", "? ", " - "]
+    pools, parts = (words, _LOOKALIKES, _SECRET_NAMES, None), []
+    for pool in rng.choices(pools, [86, 7, 3, 4], k=rng.randint(1, 36)):
+        parts += [rng.choice(pool) if pool else _statement(rng), rng.choice(gaps)]
     return "".join(parts[: rng.choice([-1, None])])
 
 
@@ -94,7 +94,8 @@ def _statement(rng: random.Random) -> str:
 def _fill(rng: random.Random, field: re.Match) -> str:
     case, alphabet, least, most = field.groups()
     if not case:
-        return "".join(rng.choices(_ALPHABETS[alphabet], k=rng.randint(int(least), int(most or least))))
+        length = rng.randint(int(least), int(most or least))
+        return "".join(rng.choices(_ALPHABETS[alphabet], k=length))
     letters = "bcdfghklmnprrssttw", "aaeeeiioou" + "éüñ" * (rng.random() < 0.3)
     start = rng.randrange(2)
     length = 1 + int(rng.gammavariate(2, 2.5))

@@ -1,7 +1,7 @@
 """Finding credentials in text: fixed patterns, and a conditional random field for all the others.
 
 The tagger marks every token, a run of letters and digits, as the beginning of a secret, inside one
-or outside. It sees the token's shape, the words and signs around it, and what kind of file it is in.
+or outside. It sees the token's shape, the words and signs around it, and its kind of file.
 """
 
 import re
@@ -23,7 +23,8 @@ from muster.llm.text import Bytes, Tokens, map_texts, span_hashes
 # For each kind, a pattern whose last group is the secret, and the secret's least length.
 PATTERNS = {
     "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         8,
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 16),
@@ -70,7 +71,8 @@ class SecretTagger:
         tokens = Bytes.of(texts).words()
         tags, owners = self.crf.decode(_features(tokens), tokens.counts()), tokens.owners()
         continues = np.zeros(len(tags) + 1, bool)
-        continues[1:-1] = (tags[1:] == INSIDE) & (tags[:-1] != OUTSIDE) & (owners[1:] == owners[:-1])
+        continues[1:-1] = (tags[1:] == INSIDE) & (tags[:-1] != OUTSIDE)
+        continues[tokens.bounds] = False
         first = np.flatnonzero((tags != OUTSIDE) & ~continues[:-1])
         last = np.flatnonzero((tags != OUTSIDE) & ~continues[1:])
         offsets = np.stack([tokens.starts[first], tokens.starts[last] + tokens.lengths[last]])
@@ -142,7 +144,8 @@ def _in_order(spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
 def _code_points(source: Bytes, owners: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Byte offsets into `source` as numbers of code points from the start of their texts."""
     trailing, origins = np.flatnonzero(source.data >> 6 == 2), source.bounds[owners]
-    return offsets - origins - np.searchsorted(trailing, offsets) + np.searchsorted(trailing, origins)
+    skipped = np.searchsorted(trailing, offsets) - np.searchsorted(trailing, origins)
+    return offsets - origins - skipped
 
 
 def _features(tokens: Tokens) -> Iterator[np.ndarray]:

@@ -154,8 +154,8 @@ class _Windows:
 
     def count_anchors(self, docs: pa.Table) -> pa.Table:
         """How often the shard has each anchor."""
-        found = [sites.key for sites in self._sites(_Shard.of(docs))]
-        keys, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+        found = [np.zeros(0, np.int64), *(sites.key for sites in self._sites(_Shard.of(docs)))]
+        keys, counts = np.unique(np.concatenate(found), return_counts=True)
         shard = pa.repeat(docs["shard"][0], len(keys))
         return pa.table({"key": keys, "shard": shard, "n": counts.astype(np.int32)})
 
@@ -306,12 +306,12 @@ def _cut_spans(docs: pa.Table, spans: pa.Table) -> pa.Table:
     cuts = (np.column_stack([starts, ends]) + bounds[owners, None]).ravel()
     stretches = np.diff(cuts, prepend=0, append=len(data))
     kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-    n_bytes = np.diff(bounds)
+    n_bytes, removed = np.diff(bounds), pa.StructArray.from_arrays([starts, ends], ["start", "end"])
     return pa.table(
         {
             "doc_id": shard.ids,
             "n_bytes": n_bytes,
-            "spans": list_array(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), n_spans),
+            "spans": list_array(removed, n_spans),
             "kept": _binary(kept, n_bytes - group_sums(ends - starts, bounds_of(n_spans))),
         }
     )

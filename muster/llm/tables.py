@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muster.sources.tables import Table
 
-DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
+DOCUMENTS = Table(
+    "documents", "doc_id bigint, text string, lang string, source string, n_chars bigint"
+)
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 BENCHMARK = Table("benchmark", "item_id bigint, text string")
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>, label int")

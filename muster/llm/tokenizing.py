@@ -31,7 +31,8 @@ class TextEncoder:
         self._by_word = by_word
         self._forget()
         if by_word:
-            whole, words = (self._encode(pa.array(texts))[0] for texts in ([_PROBE], _PROBE.split()))
+            whole, _ = self._encode(pa.array([_PROBE]))
+            words, _ = self._encode(pa.array(_PROBE.split()))
             if not np.array_equal(whole, words):
                 raise ValueError(f"The tokens of {path} depend on white space.")
 
@@ -72,4 +73,5 @@ class TextEncoder:
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int32)
+        sizes = np.fromiter(map(len, ids), np.int32)
+        return np.fromiter(chain.from_iterable(ids), np.uint32), sizes

@@ -1,8 +1,8 @@
 """Scoring toxicity with calibrated boosted trees over a few dense features of each whole text.
 
 The features are the densities of a given and of a learned lexicon, how close their words stand to
-a second-person pronoun, and the rates of capitals, punctuation and obfuscated spellings. The learned
-lexicon adapts the model to the languages and slang of the labelled documents.
+a second-person pronoun, and the rates of capitals, punctuation and obfuscated spellings. The
+learned lexicon adapts the model to the languages and slang of the labelled documents.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,10 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from muster.llm.arrays import bounds_of, equal_runs, find, list_array
+from muster.llm.arrays import bounds_of, equal_runs, find, group_sums, list_array
 from muster.llm.boosting import CalibratedTrees
 from muster.llm.frames import freeing_shuffles, labelled_sample
-from muster.llm.text import Bytes, Tokens, lower_words, map_texts, shingles, span_hashes, text_chunks
+from muster.llm.text import (
+    Bytes,
+    Tokens,
+    lower_words,
+    map_texts,
+    shingles,
+    span_hashes,
+    text_chunks,
+)
 from muster.workspace import materialise
 
 # Common English insults and swear words.
@@ -86,20 +94,21 @@ class ToxicityFeatures:
     @classmethod
     def learn(cls, sample: DataFrame, insults: Sequence[str], max_terms: int) -> Self:
         """Count the terms of a sample's texts by `label`, and keep the most telling ones."""
-        strength = _strength(F.col("n_toxic"), F.col("n_clean"))
+        toxic, clean = F.col("n_toxic"), F.col("n_clean")
+        without_one_clean_text = _strength(toxic, F.greatest(clean - 1, F.lit(0)))
         counts = (
             sample.mapInArrow(_count_terms, "term long, n_toxic long, n_clean long")
             .groupBy("term")
             .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
-            .where(_strength(F.col("n_toxic"), F.greatest(F.col("n_clean") - 1, F.lit(0))) >= _STRENGTH_TIERS[0])
-            .orderBy(strength.desc(), "term")
+            .where(without_one_clean_text >= _STRENGTH_TIERS[0])
+            .orderBy(_strength(toxic, clean).desc(), "term")
             .limit(max_terms)
             .toArrow()
         )
         terms, n_toxic, n_clean = (values.to_numpy() for values in counts.columns)
         order = np.argsort(terms.view(np.uint64))
-        learned = _Terms(terms.view(np.uint64)[order])
-        return cls(_Terms.of(insults), _Terms.of(SECOND_PERSON), learned, n_toxic[order], n_clean[order])
+        lexicons = _Terms.of(insults), _Terms.of(SECOND_PERSON)
+        return cls(*lexicons, _Terms(terms.view(np.uint64)[order]), n_toxic[order], n_clean[order])
 
     def measure(self, texts: pa.Array, labels: np.ndarray | None = None) -> dict[str, np.ndarray]:
         """Every feature of a batch of texts, by name.
@@ -111,7 +120,7 @@ class ToxicityFeatures:
         owners, n_words, terms = words.owners(), np.maximum(words.counts(), 1), _terms(words)
         pronouns = self.pronouns.find(terms["word"])[0]
         offences = [self.insults.find(terms["word"])[0]]
-        counts = {"insults": offences[0], "second_person": pronouns}
+        found = {"insults": offences[0], "second_person": pronouns}
         for kind, hashes in terms.items():
             places, entries = self.learned.find(hashes)
             own = (0, 0) if labels is None else (labels[owners[places]], 1 - labels[owners[places]])
@@ -119,20 +128,18 @@ class ToxicityFeatures:
             is_first = np.zeros(len(places), bool)
             is_first[np.unique((owners[places] << 32) | entries, return_index=True)[1]] = True
             for tier in _STRENGTH_TIERS:
-                counts[f"{kind}s_above_{tier}"] = places[is_first & (strength >= tier)]
+                found[f"{kind}s_above_{tier}"] = places[is_first & (strength >= tier)]
             offences.append(places[strength >= _STRENGTH_TIERS[1]])
-        counts["aimed_offences"] = _near(np.unique(np.concatenate(offences)), pronouns, owners)
-        counts = {name: np.bincount(owners[at], minlength=len(texts)) for name, at in counts.items()}
+        found["aimed_offences"] = _near(np.unique(np.concatenate(offences)), pronouns, owners)
+        counts = {name: np.bincount(owners[at], None, len(texts)) for name, at in found.items()}
         source = Bytes.of(texts)
         kinds = source.translate(_BYTE_KINDS)
         counts |= self._obfuscation(source, kinds, texts, counts["insults"])
         n_bytes = np.maximum(np.diff(source.bounds), 1)
         marks = {"capitals": _CAPITAL, "punctuation": _PUNCTUATION, "exclamations": _EXCLAMATION}
-        return (
-            {f"{name}_density": values / n_words for name, values in counts.items()}
-            | counts
-            | {f"{name}_rate": source.count(kinds & bit > 0) / n_bytes for name, bit in marks.items()}
-        )
+        densities = {f"{name}_density": values / n_words for name, values in counts.items()}
+        rates = {f"{n}_rate": source.count(kinds & bit > 0) / n_bytes for n, bit in marks.items()}
+        return densities | counts | rates
 
     def matrix(self, texts: pa.Array, labels: np.ndarray | None = None) -> np.ndarray:
         """The features of `measure`, with one row per text."""
@@ -142,16 +149,18 @@ class ToxicityFeatures:
         self, source: Bytes, kinds: np.ndarray, texts: pa.Array, n_insults: np.ndarray
     ) -> dict[str, np.ndarray]:
         """The signs inside words, as in `st*pid`, and insults that appear once they are read."""
-        letters, inside = kinds & _LETTER > 0, kinds & _SIGN > 0
-        inside[1:] &= letters[:-1]
-        inside[:-1] &= letters[1:] | (kinds[1:] & _SIGN > 0) & np.append(letters[2:], False)[: len(kinds) - 1]
+        letters, signs = kinds & _LETTER > 0, kinds & _SIGN > 0
+        before_letter = np.roll(letters, -1) | np.roll(signs, -1) & np.roll(letters, -2)
+        inside = signs & np.roll(letters, 1) & before_letter
+        # The neighbours of a text's first and last bytes belong to other texts.
         edges = np.concatenate([source.bounds, source.bounds - 1, source.bounds - 2])
         inside[edges[(edges >= 0) & (edges < len(inside))]] = False
         n_inside, n_disguised = source.count(inside), np.zeros(len(texts), np.int64)
         suspects = np.flatnonzero(n_inside)
         lower = lower_words(texts.take(suspects)).source
         read = Bytes(lower.translate(_UNDISGUISE), lower.bounds).words()
-        found = np.bincount(read.owners()[self.insults.find(read.hashes())[0]], minlength=len(suspects))
+        owners = read.owners()[self.insults.find(read.hashes())[0]]
+        found = np.bincount(owners, minlength=len(suspects))
         n_disguised[suspects] = np.maximum(found - n_insults[suspects], 0)
         return {"signs_in_words": n_inside, "disguised_insults": n_disguised}
 
@@ -183,7 +192,8 @@ class ToxicityClassifier:
         with freeing_shuffles(docs.sparkSession):
             sample = labelled_sample(docs, labels, label, max_labelled)
             families = sample.withColumn("family", map_texts(_lowest_shingles, "text", "long"))
-            sample = materialise(families.groupBy("family", "label").agg(F.max("text").alias("text")))
+            one_each = families.groupBy("family", "label").agg(F.max("text").alias("text"))
+            sample = materialise(one_each)
             features = ToxicityFeatures.learn(sample, insults, max_terms)
         n_features = len(features.measure(pa.array([""])))
 
@@ -211,7 +221,8 @@ class ToxicityClassifier:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The scores of a batch of texts without nulls."""
-        return self.trees.predict(self.features.matrix(texts)) * (np.diff(Bytes.of(texts).bounds) > 0)
+        has_text = np.diff(Bytes.of(texts).bounds) > 0
+        return self.trees.predict(self.features.matrix(texts)) * has_text
 
 
 def _terms(words: Tokens) -> dict[str, np.ndarray]:
@@ -242,7 +253,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms, owners = hashes[order].view(np.int64), words.owners()[order]
             once, _ = equal_runs(terms, owners)
             first, n_texts = equal_runs(terms[once])
-            n_toxic = np.add.reduceat(chunk["label"].to_numpy()[owners[once]], first, dtype=np.int64)
+            n_toxic = group_sums(chunk["label"].to_numpy()[owners[once]], bounds_of(n_texts))
             yield pa.record_batch(
                 {"term": terms[once[first]], "n_toxic": n_toxic, "n_clean": n_texts - n_toxic}
             )

@@ -59,7 +59,8 @@ def test_whole_reordered_and_edited_items_are_found(spark, block_bytes):
     }
     docs = documents(spark, [(n, f"so it {' '.join(words)} ends") for n, words in passages.items()])
     items = benchmark(spark, (7, " ".join(item)), (8, " ".join(other)))
-    found = {row[:2]: row[2:] for row in find_overlaps(docs, items, block_bytes=block_bytes).collect()}
+    overlaps = find_overlaps(docs, items, block_bytes=block_bytes)
+    found = {row[:2]: row[2:] for row in overlaps.collect()}
     assert {pair: coverage for pair, (coverage, _) in found.items()} == {
         (1, 7): 1.0,
         (2, 7): 1.0,

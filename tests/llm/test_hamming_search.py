@@ -2,10 +2,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from muster.catalog import equivalent_sql
 from muster.llm import hamming_search
 from muster.llm.hamming_search import MultiIndex, nearest_codes, sign_code
 from muster.llm.jobs import nearest_embeddings
-from tests.support import read_input, table, values
+from tests.support import assert_matches_sql, read_input, table, values
 
 
 def brute_force(queries: dict, items: dict, k: int) -> list[tuple]:
@@ -41,7 +42,8 @@ def test_many_shards_and_blocks_match_brute_force(spark, spread_out, monkeypatch
     monkeypatch.setattr(hamming_search, "CODES_PER_SHARD", 70)
     monkeypatch.setattr(hamming_search, "QUERIES_PER_BLOCK", 9)
     items = dict(enumerate(clustered_bits(200, 128), -50))
-    rows = codes(spark, [(n, np.packbits(bits).view(np.int64).tolist()) for n, bits in items.items()])
+    words = np.packbits(list(items.values()), axis=1).view(np.int64)
+    rows = codes(spark, zip(items, words.tolist()))
     queries = {n: bits for n, bits in items.items() if n % 10 == 0}
     found = nearest_codes(rows.where("id % 10 = 0"), rows, k=12)
     assert sorted(map(tuple, found.collect())) == brute_force(queries, items, 12)
@@ -63,6 +65,8 @@ def test_sign_codes(spark):
 
 
 def test_the_report_has_full_recall(spark, medium_dir):
-    items = (read_input(medium_dir, "embeddings", "vec_id").embedding.map(lambda v: v > 0)).to_dict()
+    items = {n: v > 0 for n, v in read_input(medium_dir, "embeddings", "vec_id").embedding.items()}
     expected = brute_force({n: bits for n, bits in items.items() if n % 50 == 0}, items, 10)
-    assert sorted(map(tuple, nearest_embeddings(spark, medium_dir).collect())) == expected
+    report = nearest_embeddings(spark, medium_dir)
+    assert sorted(map(tuple, report.collect())) == expected
+    assert_matches_sql(report, equivalent_sql(nearest_embeddings), medium_dir)

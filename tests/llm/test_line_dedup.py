@@ -51,7 +51,7 @@ def test_edited_lines_match_brute_force(spark, spread_out, max_edits, min_words)
     def line() -> str:
         return rng.choice([" ", "\t "]).join(edited(rng, rng.choice(stock), rng.randint(0, 3)))
 
-    texts = {doc_id: "\n".join(line() for _ in range(8)) for doc_id in rng.sample(range(-99, 99), 50)}
+    texts = {doc: "\n".join(line() for _ in range(8)) for doc in rng.sample(range(-99, 99), 50)}
     found = find_repeated_lines(documents(spark, texts.items()), max_edits, min_words).collect()
     expected = brute_force(texts, max_edits, min_words)
     assert sorted((row[:2], row[2:]) for row in found) == sorted(expected.items())

@@ -17,7 +17,7 @@ from muster.llm.tokenizing import TextEncoder
 from tests.llm.support import documents, made_up_prose
 from tests.support import final_plan, read_input, to_pandas
 
-FRAGMENTS = ["It", "'s", " ", "\n", "\t\r\x0b\x0c", "\x1c", "\xa0", "é", "́", "ΟΣ", "42", "<|endoftext|>"]
+FRAGMENTS = ["It", "'s", "ΟΣ", "42", "<|endoftext|>", *" \n\t\r\x0b\x0c\x1c\xa0é́"]
 
 
 def vocabulary(name: str = VOCABULARY) -> str:
@@ -41,7 +41,8 @@ def test_words_are_not_cached_for_a_vocabulary_that_keeps_spaces():
 
 
 def pack_lengths(lengths: list[int], capacity: int, min_fill: float) -> list[list[Piece]]:
-    whole = (Piece(n, 0, size, np.arange(size, dtype="<u4").tobytes()) for n, size in enumerate(lengths))
+    ids = (np.arange(size, dtype="<u4") for size in lengths)
+    whole = (Piece(n, 0, len(own), own.tobytes()) for n, own in enumerate(ids))
     return list(harmonic_bins(whole, capacity, min_fill))
 
 
@@ -84,7 +85,7 @@ def test_the_report_is_gapless_tight_and_needs_no_shuffle(spark, medium_dir):
     assert "Exchange" not in final_plan(report)
     pieces, plain = to_pandas(report), Tokenizer.from_file(vocabulary())
     texts = read_input(medium_dir, "documents", "doc_id").text
-    ids = texts.map(lambda text: np.array([*plain.encode(text, add_special_tokens=False).ids, 1], "<u4"))
+    ids = texts.map(lambda t: np.array([*plain.encode(t, add_special_tokens=False).ids, 1], "<u4"))
     for row in pieces.itertuples():
         assert row.doc_tokens == len(ids[row.doc_id])
         assert row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length])

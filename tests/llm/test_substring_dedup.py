@@ -43,7 +43,7 @@ def tiny_shards(monkeypatch):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.sampled_from([b"\0", b"\xff", b"a" * 40, b"ab" * 17]), max_size=12), st.randoms())
+@given(st.lists(st.sampled_from([b"\0", b"\xff", b"a" * 40, b"ab" * 17])), st.randoms())
 def test_suffixes_are_sorted_within_buckets_with_their_common_prefixes(parts, rng):
     data = b"".join(parts)
     starts = np.arange(len(data) + 1)

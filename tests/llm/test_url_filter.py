@@ -20,12 +20,12 @@ def urls(spark, *addresses):
 
 
 def numbered_urls(spark, start: int, end: int):
-    return spark.range(start, end).select("id", F.format_string("http://a.test/%d", "id").alias("url"))
+    return spark.range(start, end).withColumn("url", F.format_string("http://a.test/%d", "id"))
 
 
 def test_canonical_urls(spark):
     cases = {
-        "HTTPS://me@WWW.Example.NET.:443//a//B/?z=1&utm_source=x&&a=2#top": "example.net/a/B?a=2&z=1",
+        "HTTPS://me@WWW.A.TEST.:443//a//B/?z=1&utm_source=x&&a=2#top": "a.test/a/B?a=2&z=1",
         "http://example.net/index.html?ref=x": "example.net",
         "http://example.net:8080/a#?b": "example.net:8080/a",
         "http:///path://x": None,
@@ -73,7 +73,8 @@ def test_the_join_removes_the_false_positives_of_a_full_filter(spark, spread_out
 def test_odd_rows(spark):
     long = "http://example.net/" + "a/" * 500_000
     pages = table(spark, "page_id long, url string", (1, long), (1, long), (None, long), (2, None))
-    pages = pages.withColumns(dict.fromkeys(["host", "verdict", "_hit", "_salt", "_hash"], F.lit(7)))
+    clashing = ["host", "verdict", "_hit", "_salt", "_hash"]
+    pages = pages.withColumns(dict.fromkeys(clashing, F.lit(7)))
     judged = judge_urls(pages, RULES, urls(spark, long)).orderBy("page_id")
     assert judged.select("page_id", "verdict", "_hit", "_salt", "_hash").collect() == [
         (None, "block", 7, 7, 7),
