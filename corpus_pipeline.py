@@ -43,7 +43,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies. Null texts equal empty ones."""
+    """Keep the document with the smallest id of each group of copies. Null equals empty text."""
     return remove_near_duplicates(docs)
 
 
