@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from muster.llm.arrays import equal_runs, find, ranges
-from muster.llm.frames import bucket, filter_by_id, id_and_text, one_row_per_id
+from muster.llm.bloom import filter_by_id
+from muster.llm.frames import bucket, id_and_text, one_row_per_id
 from muster.llm.text import RollingHash, clean_text, lower_words, text_chunks
 
 _FILTER_BITS = 24

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm.arrays import expand, group_sums, list_array, mix, slices
+from muster.llm.bloom import filter_by_id
 from muster.llm.frames import (
-    filter_by_id,
     freeing_shuffles,
     id_and_text,
     one_row_per_id,

@@ -21,15 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm.arrays import bounds_of, equal_runs, expand, group_sums, list_array, mix
+from muster.llm.bloom import filter_by_id
 from muster.llm.dart_minhash import signatures
-from muster.llm.frames import (
-    bucket,
-    filter_by_id,
-    freeing_shuffles,
-    id_and_text,
-    one_row_per_id,
-    salted_join,
-)
+from muster.llm.frames import bucket, freeing_shuffles, id_and_text, one_row_per_id, salted_join
 from muster.llm.text import Bytes, lower_words, shingles, span_hashes, text_chunks
 from muster.operators.components import EDGES_PER_CHUNK, connected_components
 from muster.operators.joins import KEY_ROWS, Lookup

@@ -1,30 +1,25 @@
 """Allowing or blocking URLs by host rules and a list of any size, in Spark SQL functions alone.
 
-The list is summed up in a blocked Bloom filter (Putze, Sanders and Singler, 2007) of bounded size,
-which is broadcast. It clears most URLs where they lie. Only its possible hits are shuffled, to an
-exact hash join with the list that removes the false positives.
+The list is summed up in a blocked Bloom filter, and only the filter's possible hits go on to an
+exact hash join with the list.
 """
 
-import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import Literal, Self
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.sqltext import column
-from muster.llm.frames import bucket, salted_join, unused_name
+from muster.llm.bloom import MAX_FILTER_BYTES, BlockedBloomFilter
+from muster.llm.frames import salted_join, unused_name
 from muster.workspace import materialise
 
 # Query parameters that only record where a visitor came from.
 TRACKING_PARAMETERS = ("utm_[a-z]+", "fbclid", "gclid", "msclkid", "ref")
 
-_WORDS_PER_BLOCK = 8
-_BLOCK_BYTES = 8 * _WORDS_PER_BLOCK
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -75,51 +70,12 @@ def canonical_url(url: Column) -> Column:
     return F.when(url.rlike("(?s)^(?>.*?://)[^/?#]"), whole)
 
 
-@dataclass(frozen=True)
-class BlockedBloomFilter:
-    """A table of 512-bit blocks. A key sets one bit in each of the eight words of one block."""
-
-    blocks: DataFrame
-    n_blocks: int
-
-    @classmethod
-    def build(cls, keys: DataFrame, bits_per_key: int = 16, max_bytes: int = 64 << 20) -> Self:
-        """Summarise the distinct keys in a table's only column.
-
-        The filter never exceeds `max_bytes`. Beyond that, more keys mean more false positives.
-        """
-        key = column(keys.columns[0])
-        wanted = math.ceil(keys.count() * bits_per_key / (8 * _BLOCK_BYTES))
-        n_blocks = max(1, min(wanted, max_bytes // _BLOCK_BYTES))
-        words = F.array(*[F.bit_or(bit) for bit in _bits(F.xxhash64(key))])
-        blocks = keys.groupBy(bucket(n_blocks, F.xxhash64(key))).agg(words)
-        return cls(materialise(blocks.toDF("block", "words")), n_blocks)
-
-    def probe(self, rows: DataFrame, key: str, output: str) -> DataFrame:
-        """Add whether the filter may hold each row's key. It never holds null."""
-        hashed, block, words = (unused_name(rows, name) for name in ("_hash", "_block", "_words"))
-        joined = rows.withColumn(hashed, F.xxhash64(key)).join(
-            F.broadcast(self.blocks.toDF(block, words)),
-            bucket(self.n_blocks, hashed) == F.col(block),
-            "left",
-        )
-        tests = [F.col(words)[n].bitwiseAND(bit) != 0 for n, bit in enumerate(_bits(F.col(hashed)))]
-        may_hold = reduce(Column.__and__, tests, F.col(key).isNotNull() & F.col(words).isNotNull())
-        return joined.withColumn(output, may_hold).drop(hashed, block, words)
-
-
-def _bits(hashed: Column) -> list[Column]:
-    """The bit that a key sets in each word, chosen by six bits of its hash."""
-    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63) for n in range(_WORDS_PER_BLOCK))
-    return [F.call_function("shiftleft", F.lit(1).cast("long"), n.cast("int")) for n in places]
-
-
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[Rule],
     blocklist: DataFrame,
     id_col: str = "page_id",
-    max_filter_bytes: int = 64 << 20,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Give the `url` of every row a verdict: its rule's, or else block if the list has it.
 

@@ -3,7 +3,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from muster.llm.url_filter import BlockedBloomFilter, Rule, canonical_url, judge_urls
+from muster.llm.bloom import BlockedBloomFilter, filter_by_id
+from muster.llm.url_filter import Rule, canonical_url, judge_urls
 from tests.support import final_plan, table, values
 
 # All URLs here are made up for the tests.
@@ -64,6 +65,14 @@ def test_the_filter_has_no_false_negatives_and_few_false_positives(spark):
     assert hits.where("id >= 5000").count() < 0.005 * 50_000
 
 
+@pytest.mark.parametrize("keep", [True, False])
+def test_rows_are_filtered_exactly_by_more_ids_than_can_be_broadcast(spark, spread_out, keep):
+    docs = spark.range(30_000).selectExpr("id", "int(nullif(id, 0)) AS doc_id", "7 AS _hit")
+    result = filter_by_id(docs, spark.range(0, 30_000, 3).toDF("doc_id"), keep=keep)
+    assert result.dtypes == docs.dtypes
+    assert values(result, "id") == [n for n in range(30_000) if (n > 0 and n % 3 == 0) == keep]
+
+
 def test_the_join_removes_the_false_positives_of_a_full_filter(spark, spread_out):
     pages, listed = numbered_urls(spark, 0, 2000), numbered_urls(spark, 500, 1500)
     judged = judge_urls(pages, [], listed, "id", max_filter_bytes=64)
