@@ -40,6 +40,15 @@ class Lookup:
         n_rows, n_bytes = stored.agg(F.zeroifnull(F.sum(KEY_ROWS)), _total_bytes(table)).first()
         return cls(stored, list(keys), n_rows, n_bytes)
 
+    @classmethod
+    def store_known(cls, table: DataFrame, keys: Sequence[str], value: str) -> Self:
+        """Store the entries whose `value` is not null, and those of all keys that may be hot.
+
+        A hot key needs its entry even without a value, or `attach` would not spread its rows.
+        """
+        needed = column(value).isNotNull() | (F.col(KEY_ROWS) >= MIN_HOT_ROWS)
+        return cls.store(table.where(needed), keys)
+
     @classmethod
     def aggregate(
         cls, rows: DataFrame, keys: Sequence[str], *values: Column, min_rows: int = 1

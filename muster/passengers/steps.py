@@ -66,10 +66,14 @@ class PersonKinds(Step):
 
     These are `person_kind` (man, woman or boy), the flags `is_woman` and `in_cohort` (women and
     boys), and `cohort_surname`, which is null outside the cohort and for names without a comma.
+    It is also null if it equals `reserved`, the name that a report gives to having no group.
     """
 
+    reserved: str | None = None
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         name, kind = F.col("full_name"), F.col("person_kind")
+        surname = F.nullif(names.before_last_comma(name), F.lit(self.reserved))
         return (
             dataset.withColumn("person_kind", names.word_after_comma(name))
             .withColumn("person_kind", columns.rule_title_group(kind))
@@ -77,7 +81,7 @@ class PersonKinds(Step):
                 {
                     "is_woman": flag(kind == "woman"),
                     "in_cohort": flag(kind != "man"),
-                    "cohort_surname": F.when(kind != "man", names.before_last_comma(name)),
+                    "cohort_surname": F.when(kind != "man", surname),
                 }
             )
         )

@@ -9,6 +9,7 @@ from muster.passengers.columns import or_no_group, title
 from muster.passengers.labels import read_labelled_splits
 from muster.passengers.models import baseline_rules, family_fate
 from muster.passengers.steps import PersonKinds
+from muster.passengers.vocabulary import NO_GROUP
 from muster.sources.tables import ID, LABEL, TRAIN
 
 
@@ -36,7 +37,7 @@ def _score_baselines(passengers: DataFrame) -> DataFrame:
 def group_fate_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each training passenger from the other women and boys of their family."""
     group = or_no_group(F.when(F.col("n_group") > 1, F.col("cohort_surname")))
-    return _leave_one_out(spark, data_dir).select(
+    return _leave_one_out(spark, data_dir, reserved=NO_GROUP).select(
         ID, "person_kind", group.alias("group_name"), "others_rate", "prediction"
     )
 
@@ -64,6 +65,6 @@ def group_fate_repeated_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return family_fate("cohort_surname").cross_validate(people, n_trials=25, n_folds=10, seed=123)
 
 
-def _leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    people = PersonKinds().transform(TRAIN.read(spark, data_dir))
+def _leave_one_out(spark: SparkSession, data_dir: str, reserved: str | None = None) -> DataFrame:
+    people = PersonKinds(reserved).transform(TRAIN.read(spark, data_dir))
     return family_fate("cohort_surname").leave_one_out(people)

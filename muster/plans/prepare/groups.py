@@ -15,6 +15,7 @@ from muster.passengers.recipes import (
     surname_collapser,
 )
 from muster.passengers.steps import FamilyFeatures, NameFeatures, PersonKinds, PooledNameFeatures
+from muster.passengers.vocabulary import NO_GROUP
 from muster.sources.tables import ID, LABEL, TRAIN, read_passengers
 from muster.stages.encoding import FrequencyEncoder
 from muster.stages.recipe import Recipe
@@ -32,7 +33,7 @@ def cohort_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The ticket catches nannies and relatives who travel under another name.
     """
-    groups = Recipe([PersonKinds(), family_grouper()]).fit(TRAIN.read(spark, data_dir))
+    groups = Recipe([PersonKinds(NO_GROUP), family_grouper()]).fit(TRAIN.read(spark, data_dir))
     return groups.transform(read_passengers(spark, data_dir)).select(
         "split",
         ID,
@@ -56,9 +57,9 @@ def rare_level_collapse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the surnames seen once in training into one level. Saves the counts as `model`."""
-    collapse = surname_collapser().fit(NameFeatures().transform(TRAIN.read(spark, data_dir)))
+    collapse = Recipe([NameFeatures(), surname_collapser()]).fit(TRAIN.read(spark, data_dir))
     collapse.save(f"{output_folder(spark, 'rare_level_collapse', output_dir)}/model")
-    collapsed = collapse.transform(NameFeatures().transform(read_passengers(spark, data_dir)))
+    collapsed = collapse.transform(read_passengers(spark, data_dir))
     return collapsed.select("split", ID, "last_name", "last_name_freq", "last_name_clean")
 
 
