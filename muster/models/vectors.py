@@ -16,7 +16,7 @@ from muster.functions.missing import measure_sql
 from muster.functions.sqltext import quote
 from muster.operators.columns import columns_of_type, is_categorical, level_count
 from muster.stages.base import Learner, Step
-from muster.stages.encoding import LevelCodes, LevelEncoder
+from muster.stages.encoding import MAX_LEVELS, LevelCodes, LevelEncoder
 
 Fitted = TypeVar("Fitted")
 
@@ -28,6 +28,7 @@ MISSING_NUMBER = -1
 _TEXT_CODE = "_as_code"
 _MIN_ROWS_PER_PARTITION = 25_000
 _MAX_ROWS_PER_PARTITION = 1_000_000
+_MAX_SMALL_PARTITIONS = 64
 # Every running fit caches its own binned copy of the rows, so large tables are fitted in turn.
 _ROWS_IN_FLIGHT_PER_CORE = 500_000
 
@@ -40,7 +41,7 @@ class Vectoriser(Learner):
     """
 
     features: Sequence[str]
-    max_levels: int = 1000
+    max_levels: int = MAX_LEVELS
 
     def _fit(self, dataset: DataFrame) -> "FeatureVector":
         table = dataset.select(*map(quote, self.features))
@@ -113,15 +114,15 @@ def training_set(
 ) -> Iterator[TrainingSet]:
     """Cache `examples`, which have a `TARGET`, as vectors in an order that follows from the id.
 
-    MLlib draws its samples by position. Fixing the positions makes a model independent of how its
-    input was stored, and a lost partition is rebuilt exactly as it was.
+    MLlib draws its samples by position. Positions follow from the rows alone, so a model depends
+    neither on how its input was stored nor on the cluster, and a lost partition is rebuilt exactly.
     """
     n_rows = examples.count()
     if not n_rows:
         raise ValueError("There are no labelled rows to learn from.")
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(n_rows // _MIN_ROWS_PER_PARTITION, cores)
-    partitions = max(2, busy_cores, math.ceil(n_rows / _MAX_ROWS_PER_PARTITION))
+    small_partitions = min(n_rows // _MIN_ROWS_PER_PARTITION, _MAX_SMALL_PARTITIONS)
+    partitions = max(2, small_partitions, math.ceil(n_rows / _MAX_ROWS_PER_PARTITION))
     rows = (
         examples.repartition(partitions, id_col)
         .sortWithinPartitions(id_col)

@@ -1,11 +1,15 @@
 """True outcomes for test passengers, from a register that knows only names and ages."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.operators.matching import attach_labels, tally_answers
 from muster.sources.tables import ID, LABEL, REGISTER, TEST, TRAIN
 
+log = logging.getLogger(__name__)
+
 REGISTER_KEY = ["full_name", "age"]
 
 
@@ -19,10 +23,14 @@ def match_register(passengers: DataFrame, tallies: DataFrame) -> DataFrame:
     return attach_labels(passengers, tallies, REGISTER_KEY, LABEL, ID)
 
 
-def with_true_labels(test: DataFrame, data_dir: str) -> DataFrame:
-    """Add the label that the folder's register settles; null where it does not, or is absent."""
+def with_true_labels(test: DataFrame, data_dir: str, *, optional: bool = False) -> DataFrame:
+    """Add the label that the folder's register settles; null where it does not.
+
+    A missing register is an error. If it is `optional`, all labels are null and a warning says so.
+    """
     spark = test.sparkSession
-    if REGISTER.find(spark, data_dir) is None:
+    if optional and REGISTER.find(spark, data_dir) is None:
+        log.warning("%s has no %s, so test accuracy is unknown.", data_dir, REGISTER.name)
         return test.withColumn(LABEL, F.lit(None).cast("int"))
     tallies = tally_register(REGISTER.read(spark, data_dir))
     return match_register(test, tallies).drop("n_matches", "match_status")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from muster.models.group_fate import CohortGrouper, GroupFateClassifier
 from muster.models.rules import RuleClassifier
 from muster.models.trees import BaggedForest, RandomForest
-from muster.operators.splits import stratified_fold
+from muster.operators.splits import holdout_flag, stratified_fold
 from muster.sources.tables import ID, LABEL
 
 # Jobs grow this many trees unless told otherwise.
@@ -18,13 +18,17 @@ FULL_TREES = {
     "model_impute_age": {"n_trees": 100},
     "recipe_feature_table": {"age_trees": 100},
     "boosted_survival_job": {"n_trees": 3000, "age_trees": 100},
+    "boosted_accuracy_report": {"n_trees": 3000, "age_trees": 100},
     "boosted_classifier": {"n_trees": 3000},
     "forest_classifier": {"n_trees": 1100},
     "stream_model_scoring": {"n_trees": 1100},
     "forest_ensemble_job": {"n_trees": 1750},
     "forest_cross_validation": {"n_trees": 1750},
     "feature_importance": {"n_trees": 1750},
-    "oob_score": {"n_trees": 1750, "n_blocks": 3},
+    "oob_score": {"n_trees": 1750},
+    "ensemble_fold_report": {"n_trees": 1750},
+    "ensemble_feature_importance": {"n_trees": 1750},
+    "forest_tuning_job": {"n_trees": 1750},
 }
 
 HOLDOUT_SHARE, HOLDOUT_SEED = 0.2, 123
@@ -57,10 +61,16 @@ def deep_forest(n_trees: int, features: Sequence[str] | None = BASIC_FEATURES) -
 
 
 def deep_bagged_forest(
-    n_trees: int, features: Sequence[str] | None = BASIC_FEATURES, n_blocks: int | None = None
+    n_trees: int, features: Sequence[str] | None = BASIC_FEATURES
 ) -> BaggedForest:
     """The deeper forest, able to score its training rows out of bag."""
-    return BaggedForest(LABEL, ID, features, n_trees, **_DEEP_TREES, n_blocks=n_blocks)
+    return BaggedForest(LABEL, ID, features, n_trees, **_DEEP_TREES)
+
+
+def split_holdout(training: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The passengers to learn from, and the fifth that is held out."""
+    held_out = holdout_flag(training, ID, HOLDOUT_SHARE, HOLDOUT_SEED)
+    return training.where(~held_out), training.where(held_out)
 
 
 def with_folds(training: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from muster.passengers.vocabulary import DEFAULT_PORT, NO_GROUP
 from muster.sources.tables import ID, LABEL
 from muster.stages.binning import EqualFrequencyBinner, QuantileBinner
 from muster.stages.encoding import (
+    MAX_LEVELS,
     FrequencyEncoder,
     LevelEncoder,
     OneHotEncoder,
@@ -23,7 +24,8 @@ from muster.stages.imputation import (
     FillNumbers,
     GroupMedianImputer,
 )
-from muster.stages.projection import PrincipalComponents
+from muster.stages.isomap import Isomap
+from muster.stages.projection import PrincipalComponents, SingularDirections
 from muster.stages.recipe import CHECKPOINT, Recipe, Stage
 from muster.stages.scaling import Standardiser
 from muster.stages.selection import BestFeatureSelector, ColumnDropper
@@ -31,6 +33,9 @@ from muster.stages.target_encoding import BlendRates, GroupOutcomeEncoder, Share
 
 NOT_FEATURES = (ID, LABEL)
 
+N_COMPONENTS = 15
+REDUCERS = ("pca", "svd", "isomap", "none")
+
 # The number of equal-frequency intervals for each measure in the pooled recipe.
 POOLED_BINS = {"fare": 13, "age": 10}
 
@@ -83,21 +88,33 @@ def shared_key_stages() -> list[Stage]:
     ]
 
 
-def matrix_stages(n_components: int | None = 15) -> list[Stage]:
-    """Standardise, fill, keep the twenty best numbers and all codes, and project them."""
+def reducer_stages(reducer: str) -> list[Stage]:
+    """One of the `REDUCERS`, which turn any number of features into 15 or leave them alone."""
+    if reducer not in REDUCERS:
+        raise ValueError(f"The reducer must be one of {', '.join(REDUCERS)}, not {reducer}.")
+    return {
+        "pca": [PrincipalComponents(N_COMPONENTS, NOT_FEATURES)],
+        "svd": [SingularDirections(N_COMPONENTS, NOT_FEATURES)],
+        "isomap": [Isomap(N_COMPONENTS, ID, NOT_FEATURES)],
+        "none": [],
+    }[reducer]
+
+
+def matrix_stages(reducer: str = "pca") -> list[Stage]:
+    """Standardise, fill, keep the twenty best numbers and all codes, and reduce them."""
     return [
         Standardiser(NOT_FEATURES),
         FillNumbers(-1, NOT_FEATURES),
         BestFeatureSelector(LABEL, 20, NOT_FEATURES),
-        *([PrincipalComponents(n_components, NOT_FEATURES)] if n_components else []),
+        *reducer_stages(reducer),
     ]
 
 
-def boosted_recipe(age_trees: int, n_components: int | None = 15) -> Recipe:
+def boosted_recipe(age_trees: int, reducer: str = "pca") -> Recipe:
     """From raw training passengers to the input of the boosted trees.
 
     Id and label travel along but are never features. Columns that the training rows did not have
-    pass through the fitted recipe untouched.
+    pass through the fitted recipe untouched. A category with over 20 levels is refused a code.
     """
     categories = ["title", "title_group", "pclass", "sex", "embarked", "deck_letter", "deck_group"]
     return Recipe(
@@ -119,7 +136,7 @@ def boosted_recipe(age_trees: int, n_components: int | None = 15) -> Recipe:
             ColumnDropper(["is_male"]),
             CHECKPOINT,
             [LevelEncoder(["fare_bin"]), QuantileBinner(["age"])],
-            *matrix_stages(n_components),
+            *matrix_stages(reducer),
         ]
     )
 
@@ -134,8 +151,12 @@ def pooled_cleaning_stages() -> list[Stage]:
     ]
 
 
-def pooled_recipe() -> Recipe:
-    """From training and test passengers stacked to the input of the forest ensemble."""
+def pooled_recipe(max_levels: int = MAX_LEVELS) -> Recipe:
+    """From training and test passengers stacked to the input of the forest ensemble.
+
+    Every level of a category gets its indicator, and over `max_levels` of them are an error. A
+    later passenger on an unknown ticket counts as its only holder.
+    """
     categories = ["pclass", "sex", "deck", "embarked", "title_group", "band_name"]
     superseded = ["median_age", "sibsp", "parch", "size_band", "is_male", "is_woman_or_boy"]
     return Recipe(
@@ -147,12 +168,10 @@ def pooled_recipe() -> Recipe:
                 FrequencyEncoder("ticket", "ticket_frequency", ID),
                 *shared_key_stages(),
             ],
+            FillConstant("ticket_frequency", 1),
             ColumnDropper(superseded, "^family_|^ticket_(rate|known)", keep=["split", *categories]),
             CHECKPOINT,
-            [
-                EqualFrequencyBinner(POOLED_BINS),
-                OneHotEncoder(categories, max_levels=32, strict=False),
-            ],
+            [EqualFrequencyBinner(POOLED_BINS), OneHotEncoder(categories, max_levels)],
             ColumnDropper(list(POOLED_BINS), drop_text=False),
             Standardiser(NOT_FEATURES, population=True),
         ]

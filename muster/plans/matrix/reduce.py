@@ -1,22 +1,26 @@
 """Scaling and shrinking the feature matrix. Only labelled rows are learned from; all are output."""
 
+import logging
+
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.missing import measure_sql
-from muster.passengers.recipes import NOT_FEATURES, matrix_stages
-from muster.sources.sinks import write_table
+from muster.passengers.recipes import N_COMPONENTS, NOT_FEATURES, matrix_stages
+from muster.sources.sinks import write_report, write_table
 from muster.sources.tables import FEATURE_MATRIX, ID, LABEL, MATRIX_FEATURES
 from muster.stages.imputation import FillNumbers
-from muster.stages.isomap import Isomap
+from muster.stages.isomap import DEFAULT_LANDMARKS, Isomap
 from muster.stages.projection import PrincipalComponents, SingularDirections
 from muster.stages.recipe import Recipe
 from muster.stages.scaling import Standardiser
 from muster.stages.selection import BestFeatureSelector
 from muster.workspace import output_folder
 
-N_COMPONENTS = 15
+log = logging.getLogger(__name__)
+
+_TOLERATED_UNPLACED_SHARE = 0.05
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,15 +60,33 @@ def svd_projection(spark: SparkSession, data_dir: str, output_dir: str | None =
 def scale_select_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise, fill, keep the twenty best features and project them on 15 components."""
     matrix = FEATURE_MATRIX.read(spark, data_dir)
-    return Recipe(matrix_stages(N_COMPONENTS)).fit(_labelled(matrix)).transform(matrix).drop(LABEL)
+    return Recipe(matrix_stages()).fit(_labelled(matrix)).transform(matrix).drop(LABEL)
 
 
-def isomap_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every complete row 15 coordinates that keep distances along the rows' curved surface."""
+def isomap_embedding(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_landmarks: int = DEFAULT_LANDMARKS,
+) -> DataFrame:
+    """Give every complete row 15 coordinates that keep distances along the rows' curved surface.
+
+    Rows apart from the surface's largest connected part get none. Writes the `coordinates` and a
+    report of the share of such rows, and warns if it is over a twentieth.
+    """
+    folder = output_folder(spark, "isomap_embedding", output_dir)
     matrix = FEATURE_MATRIX.read(spark, data_dir)
-    embedding = Isomap(N_COMPONENTS, ID, NOT_FEATURES).fit(_labelled(matrix))
+    model = Isomap(N_COMPONENTS, ID, NOT_FEATURES, n_landmarks=n_landmarks).fit(_labelled(matrix))
     is_complete = " AND ".join(f"{measure_sql(name)} IS NOT NULL" for name in MATRIX_FEATURES)
-    return embedding.transform(matrix.withColumn("is_complete", F.expr(is_complete))).drop(LABEL)
+    placed = model.transform(matrix.withColumn("is_complete", F.expr(is_complete))).drop(LABEL)
+    coordinates = write_table(placed, f"{folder}/coordinates")
+    coverage = coordinates.where("is_complete").selectExpr(
+        "count(*) AS n_complete", "zeroifnull(avg(int(c01 IS NULL))) AS unplaced_share"
+    )
+    share = write_report(coverage, folder, "coverage").first().unplaced_share
+    if share > _TOLERATED_UNPLACED_SHARE:
+        log.warning("%.1f%% of the complete rows got no coordinates.", 100 * share)
+    return coordinates
 
 
 def _labelled(matrix: DataFrame) -> DataFrame:

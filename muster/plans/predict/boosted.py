@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.models.trees import BoostedTrees
+from muster.concurrency import map_concurrently
 from muster.operators.metrics import accuracy
 from muster.operators.reshape import stack, union_all
-from muster.operators.splits import holdout_flag
 from muster.passengers.labels import with_true_labels
-from muster.passengers.models import DEFAULT_TREES, HOLDOUT_SEED, HOLDOUT_SHARE
-from muster.passengers.recipes import boosted_recipe
+from muster.passengers.models import DEFAULT_TREES, split_holdout
+from muster.passengers.training import boosted_model, refused_columns
 from muster.sources.sinks import write_predictions, write_report, write_table
 from muster.sources.tables import ID, LABEL, read_splits
 from muster.stages.base import Chain
@@ -22,36 +21,56 @@ def boosted_survival_job(
     output_dir: str | None = None,
     n_trees: int = DEFAULT_TREES,
     age_trees: int = DEFAULT_TREES,
+    reducer: str = "pca",
 ) -> DataFrame:
     """Learn features and boosted trees from four fifths of the training table; predict everyone.
 
     Held-out and test passengers only pass through the fitted steps, so their labels affect no
-    prediction. Writes `scores`, the test passengers' `predictions.csv`, the fitted `model`, and a
-    report of the accuracy on fitted, held-out and test passengers.
+    prediction. Writes `scores`, the test passengers' `predictions.csv` and the fitted `model`. One
+    report has the accuracy, and one the categories that were refused for having too many levels.
     """
     folder = output_folder(spark, "boosted_survival_job", output_dir)
-    train, test = map(use_all_cores, read_splits(spark, data_dir).values())
-    held_out = holdout_flag(train, ID, HOLDOUT_SHARE, HOLDOUT_SEED)
-
-    recipe, fitted = boosted_recipe(age_trees).fit_transform(train.where(~held_out))
-    trees = BoostedTrees(LABEL, ID, n_trees=n_trees).fit(fitted)
-    Chain([recipe, trees]).save(f"{folder}/model")
-
-    unseen = {"held_out": train.where(held_out), "test": with_true_labels(test, data_dir)}
-    features = union_all(
-        [stack({"fitted": fitted}, "part"), recipe.transform(stack(unseen, "part"))]
-    )
-    scores = write_table(
-        trees.transform(features).select("part", ID, LABEL, "probability", "prediction"),
-        f"{folder}/scores",
-    )
-    write_predictions(scores.where("part = 'test'"), "prediction", f"{folder}/predictions.csv")
-    write_report(accuracy(scores, LABEL, "prediction", by=["part"]), folder, "accuracy")
+    model, unstored = _fit_and_score(spark, data_dir, n_trees, age_trees, reducer)
+    deliveries = [
+        lambda: write_table(unstored, f"{folder}/scores"),
+        lambda: model.save(f"{folder}/model"),
+        lambda: write_report(refused_columns(spark, model), folder, "refused_columns"),
+    ]
+    scores, *_ = map_concurrently(spark, lambda deliver: deliver(), deliveries)
+    is_test = F.col("scored_as") == "test"
+    write_predictions(scores.where(is_test), "prediction", f"{folder}/predictions.csv")
+    write_report(_accuracy(scores), folder, "accuracy")
     return scores.select(
-        F.when(F.col("part") == "test", "test").otherwise("train").alias("split"),
+        F.when(is_test, "test").otherwise("train").alias("split"),
         ID,
-        (F.col("part") == "held_out").alias("held_out"),
+        (F.col("scored_as") == "holdout").alias("held_out"),
         LABEL,
         "probability",
         "prediction",
     )
+
+
+def boosted_accuracy_report(
+    spark: SparkSession,
+    data_dir: str,
+    n_trees: int = DEFAULT_TREES,
+    age_trees: int = DEFAULT_TREES,
+    reducer: str = "pca",
+) -> DataFrame:
+    """Give the main model's accuracy on its fitted, its held-out and the test passengers."""
+    return _accuracy(_fit_and_score(spark, data_dir, n_trees, age_trees, reducer)[1])
+
+
+def _fit_and_score(
+    spark: SparkSession, data_dir: str, n_trees: int, age_trees: int, reducer: str
+) -> tuple[Chain, DataFrame]:
+    train, test = map(use_all_cores, read_splits(spark, data_dir).values())
+    fitting, holdout = split_holdout(train)
+    model, fitted = boosted_model(n_trees, age_trees, reducer).fit_transform(fitting)
+    unseen = {"holdout": holdout, "test": with_true_labels(test, data_dir, optional=True)}
+    parts = stack({"fit": fitted}, "scored_as"), model.transform(stack(unseen, "scored_as"))
+    return model, union_all(parts).select("scored_as", ID, LABEL, "probability", "prediction")
+
+
+def _accuracy(scores: DataFrame) -> DataFrame:
+    return accuracy(scores, LABEL, "prediction", by=["scored_as"]).drop("n_predicted_positive")

@@ -1,25 +1,23 @@
 """The forest ensemble: one forest per fold, averaged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from muster.concurrency import map_concurrently
-from muster.models.folds import FoldEnsemble, FoldModels, blend_scores
+from muster.models.folds import FoldModels, blend_scores
 from muster.models.trees import likelier_class
-from muster.operators.metrics import RocAnalysis, accuracy
-from muster.operators.reshape import part_of
+from muster.operators.metrics import RocAnalysis
 from muster.passengers.columns import title
-from muster.passengers.models import (
-    DEFAULT_TREES,
-    N_FOLDS,
-    baseline_rules,
-    deep_bagged_forest,
-    with_folds,
-)
-from muster.passengers.recipes import pooled_recipe
+from muster.passengers.models import DEFAULT_TREES, baseline_rules, deep_bagged_forest, deep_forest
+from muster.passengers.training import PooledMatrix
 from muster.sources.sinks import write_predictions, write_report, write_table
-from muster.sources.tables import FOLD_SCORES, ID, LABEL, TEST, read_passengers
-from muster.workspace import materialise, output_folder, use_all_cores
+from muster.sources.tables import FOLD_SCORES, ID, LABEL, TEST, read_splits
+from muster.stages.base import Chain
+from muster.stages.encoding import MAX_LEVELS, Indicators
+from muster.workspace import materialise, output_folder
+
+# The names by which reports know two of the pooled categories.
+_REPORTED_NAMES = {"title_group": "title", "band_name": "size_band"}
 
 
 def forest_ensemble_job(
@@ -27,43 +25,104 @@ def forest_ensemble_job(
     data_dir: str,
     output_dir: str | None = None,
     n_trees: int = DEFAULT_TREES,
-    n_blocks: int = 3,
+    oob_trees: int = 10,
+    max_levels: int = MAX_LEVELS,
 ) -> DataFrame:
     """Engineer both tables together, train five fold forests and average their test probabilities.
 
-    Each forest grows in `n_blocks` fits, so that it can be scored out of bag. Writes `scores` and
-    `predictions.csv`, and reports of each fold's ROC areas, out-of-bag accuracy and feature
-    importances, and of the mean validation ROC curve.
+    Writes `scores`, `predictions.csv` and the fitted `model`, and reports of each fold's ROC areas,
+    out-of-bag accuracy and feature importances, and of the mean validation ROC curve.
+
+    MLlib does not reveal which rows a tree missed. So the out-of-bag accuracy is that of
+    `oob_trees` further trees per fold, with the same settings and a known full-size draw each.
     """
     folder = output_folder(spark, "forest_ensemble_job", output_dir)
-    _, features = pooled_recipe().fit_transform(use_all_cores(read_passengers(spark, data_dir)))
-    matrix = materialise(features)
-    train, test = with_folds(part_of(matrix, "train")), part_of(matrix, "test")
-    forest = deep_bagged_forest(n_trees, features=None, n_blocks=n_blocks)
-    forests = FoldEnsemble(forest, N_FOLDS).fit(train)
-    _report_folds(forests, train, folder)
-
-    scores = write_table(forests.transform(test).drop(*test.drop(ID).columns), f"{folder}/scores")
-    write_predictions(scores, "prediction", f"{folder}/predictions.csv")
-    return scores
-
-
-def _report_folds(forests: FoldModels, train: DataFrame, folder: str) -> None:
-    spark = train.sparkSession
-    scores = materialise(
-        forests.fold_scores(train)
-        .withColumn("oob_prediction", likelier_class("oob_probability"))
-        .select(LABEL, "fold", "scored_as", "probability", "oob_prediction")
+    matrix = PooledMatrix.build(*read_splits(spark, data_dir).values(), max_levels)
+    forests, bagged = matrix.grow(deep_forest(n_trees, None), deep_bagged_forest(oob_trees, None))
+
+    def predict() -> DataFrame:
+        scored = forests.transform(matrix.test).drop(*matrix.test.drop(ID).columns)
+        scores = write_table(scored, f"{folder}/scores")
+        write_predictions(scores, "prediction", f"{folder}/predictions.csv")
+        return scores
+
+    def report_curves() -> None:
+        roc = _fold_curves(forests, matrix.train)
+        write_report(roc.areas(), folder, "roc_areas")
+        write_report(roc.mean_curve(F.col("scored_as") == "valid"), folder, "mean_roc")
+
+    deliveries = [
+        predict,
+        report_curves,
+        lambda: write_report(_out_of_bag(bagged, matrix.train), folder, "oob_accuracy"),
+        lambda: write_report(_importances(forests, matrix), folder, "feature_importances"),
+        lambda: Chain([matrix.recipe, forests]).save(f"{folder}/model"),
+    ]
+    return map_concurrently(spark, lambda deliver: deliver(), deliveries)[0]
+
+
+def ensemble_fold_report(
+    spark: SparkSession, data_dir: str, n_trees: int = DEFAULT_TREES, max_levels: int = MAX_LEVELS
+) -> DataFrame:
+    """Give each fold forest's ROC areas on fitted and held-out rows, and its out-of-bag accuracy.
+
+    The forests are grown tree by tree on known draws, so all figures are those of the same trees.
+    """
+    matrix = PooledMatrix.build(*read_splits(spark, data_dir).values(), max_levels)
+    (forests,) = matrix.grow(deep_bagged_forest(n_trees, None))
+    n_rows = F.col("n_positive") + F.col("n_negative")
+    areas = (
+        _fold_curves(forests, matrix.train)
+        .areas()
+        .groupBy("fold")
+        .pivot("scored_as", ["fit", "valid"])
+        .agg(F.sum(n_rows).alias("rows"), F.max("auc").alias("auc"))
+    )
+    return areas.join(_out_of_bag(forests, matrix.train), "fold").selectExpr(
+        *("fold", "fit_rows AS n_fit", "zeroifnull(valid_rows) AS n_valid", "n_trees"),
+        *("fit_auc", "valid_auc", "oob_share", "oob_accuracy", "mean_oob_accuracy"),
     )
-    roc = RocAnalysis(scores, LABEL, "probability", ["fold", "scored_as"])
-    out_of_bag = scores.where("scored_as = 'fit' AND oob_prediction IS NOT NULL")
-    reports = {
-        "roc_areas": roc.areas(),
-        "mean_roc": roc.mean_curve(F.col("scored_as") == "valid"),
-        "oob_accuracy": accuracy(out_of_bag, LABEL, "oob_prediction", ["fold"]),
-        "feature_importances": forests.importances(spark),
-    }
-    map_concurrently(spark, lambda name: write_report(reports[name], folder, name), reports)
+
+
+def ensemble_feature_importance(
+    spark: SparkSession, data_dir: str, n_trees: int = DEFAULT_TREES, max_levels: int = MAX_LEVELS
+) -> DataFrame:
+    """Rank the ensemble's engineered features and category levels by their mean importance."""
+    matrix = PooledMatrix.build(*read_splits(spark, data_dir).values(), max_levels)
+    return _importances(matrix.forests(n_trees), matrix)
+
+
+def _fold_curves(forests: FoldModels, train: DataFrame) -> RocAnalysis:
+    return RocAnalysis(forests.fold_scores(train), LABEL, "probability", ["fold", "scored_as"])
+
+
+def _out_of_bag(bagged: FoldModels, train: DataFrame) -> DataFrame:
+    n_trees = sum(bagged.models[0].tree_counts)
+    is_right = likelier_class("oob_probability") == F.col(LABEL)
+    return (
+        bagged.fold_scores(train)
+        .where("scored_as = 'fit'")
+        .groupBy("fold")
+        .agg(
+            F.lit(n_trees).alias("n_trees"),
+            (F.avg("n_oob") / n_trees).alias("oob_share"),
+            F.avg(is_right.cast("int")).alias("oob_accuracy"),
+        )
+        .withColumn("mean_oob_accuracy", F.avg("oob_accuracy").over(Window.partitionBy()))
+    )
+
+
+def _importances(forests: FoldModels, matrix: PooledMatrix) -> DataFrame:
+    """One row per plain feature, and per level that some training passenger has."""
+    (indicators,) = matrix.recipe.steps_of(Indicators)
+    # A scaled indicator is negative exactly where it was 0.
+    highest = matrix.train.agg(*[F.max(name).alias(name) for name in indicators.names]).first()
+    plain = [name for name in forests.models[0].vector.features if name not in highest]
+    names = {name: {"feature": name, "level_text": ""} for name in plain}
+    for name, (category, level) in zip(indicators.names, indicators.meanings):
+        if highest[name] >= 0:
+            names[name] = {"feature": _REPORTED_NAMES.get(category, category), "level_text": level}
+    return forests.importances(matrix.train.sparkSession, names)
 
 
 def fold_score_blend(

@@ -4,26 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muster.operators.metrics import accuracy
 from muster.passengers.columns import or_no_group, title
-from muster.passengers.labels import read_labelled_splits
-from muster.passengers.models import baseline_rules, family_fate, family_grouper
-from muster.passengers.steps import PersonKinds
-from muster.sources.sinks import submission_path, write_predictions, write_report, write_table
-from muster.sources.tables import ID, LABEL, TEST
-from muster.stages.recipe import Recipe
+from muster.passengers.labels import with_true_labels
+from muster.passengers.models import baseline_rules
+from muster.passengers.training import group_fate_model
+from muster.sources.sinks import (
+    free_path,
+    submission_path,
+    write_predictions,
+    write_report,
+    write_table,
+)
+from muster.sources.tables import ID, LABEL, TEST, TRAIN
 from muster.workspace import output_folder
 
 
 def group_fate_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict that women survive and men do not, unless a family's women and boys shared one fate.
 
-    Writes `scores`, `predictions.csv` and a report of the accuracy against the register, which
-    plays no part in the predictions.
+    Writes `scores`, `predictions.csv`, the fitted `model` and a report of the accuracy against the
+    register, which plays no part in the predictions.
     """
     folder = output_folder(spark, "group_fate_job", output_dir)
-    recipe = Recipe([PersonKinds(), family_grouper(), family_fate("linked_group")])
-    splits = read_labelled_splits(spark, data_dir)
-    model = recipe.fit(splits["train"])
-    predicted = model.transform(splits["test"]).select(
+    model = group_fate_model().fit(TRAIN.read(spark, data_dir))
+    model.save(f"{folder}/model")
+    test = with_true_labels(TEST.read(spark, data_dir), data_dir, optional=True)
+    predicted = model.transform(test).select(
         ID,
         LABEL,
         "person_kind",
@@ -38,8 +43,11 @@ def group_fate_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def rule_submission(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict that girls and boys survive, in a file named after the minute of the run."""
+    """Predict that girls and boys survive, in a file named after the minute of the run.
+
+    No earlier file is replaced: a second run in one minute writes to the subfolder `run_2`.
+    """
     rule = baseline_rules()["girls_and_masters"].prediction()
     predicted = TEST.read(spark, data_dir).withColumn("title", title()).withColumn(LABEL, rule)
     folder = output_folder(spark, "rule_submission", output_dir)
-    return write_predictions(predicted, LABEL, submission_path(folder))
+    return write_predictions(predicted, LABEL, free_path(spark, submission_path(folder)))

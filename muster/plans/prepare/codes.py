@@ -9,7 +9,7 @@ from muster.passengers.steps import CabinToDeck, DeckFeatures, NameFeatures
 from muster.sources.sinks import write_splits
 from muster.sources.tables import ID, LABEL, TRAIN, read_passengers
 from muster.stages.binning import EqualFrequencyBinner, QuantileBinner
-from muster.stages.encoding import LevelEncoder, OneHotEncoder, RankEncoder
+from muster.stages.encoding import MAX_LEVELS, LevelEncoder, OneHotEncoder, RankEncoder
 from muster.stages.recipe import Recipe
 from muster.stages.scaling import Standardiser
 from muster.workspace import output_folder
@@ -26,14 +26,18 @@ def categorical_encode(
     columns = ["pclass", "sex", "sibsp", "embarked", "ticket"]
     codes = LevelEncoder(columns, strict=False).fit(TRAIN.read(spark, data_dir))
     codes.save(f"{output_folder(spark, 'categorical_encode', output_dir)}/model")
-    coded = codes.transform(read_passengers(spark, data_dir))
+    uncoded = {f"{name}_code": F.lit(None).cast("int") for name in codes.refused}
+    coded = codes.transform(read_passengers(spark, data_dir)).withColumns(uncoded)
     return coded.select("split", ID, *[f"{name}_code" for name in columns])
 
 
-def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the text categories by plain numbers, for models that cannot take categories."""
+def ordinal_encode(spark: SparkSession, data_dir: str, max_levels: int = 20) -> DataFrame:
+    """Replace the text categories by plain numbers, for models that cannot take categories.
+
+    A column with over `max_levels` levels is an error.
+    """
     columns = ["sex", "embarked", "title_group", "deck_group"]
-    encoder = LevelEncoder(columns, suffix="", as_numbers=True, strict=False)
+    encoder = LevelEncoder(columns, max_levels, suffix="", as_numbers=True)
     recipe = Recipe([NameFeatures(), DeckFeatures(), port_filler(), encoder])
     coded = recipe.fit(TRAIN.read(spark, data_dir)).transform(read_passengers(spark, data_dir))
     return coded.select("split", ID, *columns)
@@ -46,14 +50,16 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return RankEncoder(columns, ID).fit(passengers).transform(passengers).drop(*columns)
 
 
-def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def one_hot_encode(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """Give every test passenger a 0/1 flag for each training level of class, sex, port and deck.
 
     Returns one row per passenger and flag, and writes the wide tables `train` and `test`.
     """
     columns = ["pclass", "sex", "embarked", "deck"]
     passengers = CabinToDeck().transform(read_passengers(spark, data_dir))
-    indicators = OneHotEncoder(columns).fit(part_of(passengers, "train"))
+    indicators = OneHotEncoder(columns, max_levels).fit(part_of(passengers, "train"))
     wide = write_splits(
         indicators.transform(passengers.select("split", ID, *columns)),
         output_folder(spark, "one_hot_encode", output_dir),

@@ -16,17 +16,17 @@ from muster.passengers.models import (
     with_folds,
 )
 from muster.sources.tables import ID, LABEL, TEST, TRAIN
-from muster.stages.encoding import LevelEncoder
+from muster.stages.encoding import MAX_LEVELS, LevelEncoder
 from muster.stages.recipe import Recipe
 from muster.stages.selection import NoiseColumn
 from muster.workspace import materialise, use_all_cores
 
 
 def boosted_classifier(
-    spark: SparkSession, data_dir: str, n_trees: int = DEFAULT_TREES
+    spark: SparkSession, data_dir: str, n_trees: int = DEFAULT_TREES, max_levels: int = MAX_LEVELS
 ) -> DataFrame:
     """Score the test passengers by boosted trees that take class, sex and port as categories."""
-    trees = BoostedTrees(LABEL, ID, [*BASIC_FEATURES, "embarked"], n_trees)
+    trees = BoostedTrees(LABEL, ID, [*BASIC_FEATURES, "embarked"], n_trees, max_levels=max_levels)
     model = Recipe([LevelEncoder(["pclass"], suffix=""), trees]).fit(TRAIN.read(spark, data_dir))
     return model.transform(TEST.read(spark, data_dir)).select(ID, "probability", "prediction")
 
@@ -75,15 +75,13 @@ def feature_importance(
     return FoldEnsemble(forest, N_FOLDS).fit(train).importances(spark)
 
 
-def oob_score(
-    spark: SparkSession, data_dir: str, n_trees: int = DEFAULT_TREES, n_blocks: int | None = None
-) -> DataFrame:
+def oob_score(spark: SparkSession, data_dir: str, n_trees: int = DEFAULT_TREES) -> DataFrame:
     """Measure a forest without a holdout, scoring each passenger by the trees that missed them.
 
-    Every tree is fitted on its own full-size draw, unless `n_blocks` grows them in fewer fits.
+    Every tree is fitted on its own full-size draw.
     """
     train = TRAIN.read(spark, data_dir)
-    forest = deep_bagged_forest(n_trees, n_blocks=n_blocks).fit(train)
+    forest = deep_bagged_forest(n_trees).fit(train)
     scored = materialise(
         forest.out_of_bag(use_all_cores(train)).select(
             ID, LABEL, F.lit(n_trees).alias("n_trees"), "n_oob", "oob_probability", "oob_prediction"

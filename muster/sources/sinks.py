@@ -1,10 +1,10 @@
 """Writing tables, reports and prediction files. Nothing here replaces existing data."""
 
 import logging
-from collections.abc import Sequence
 from datetime import datetime
+from itertools import chain, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.concurrency import map_concurrently
@@ -46,17 +46,10 @@ def write_report(report: DataFrame, folder: str, name: str) -> DataFrame:
     return stored
 
 
-def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Append the rows whose keys the table at `path` lacks, and return the whole table.
-
-    Running this again with the same rows, after a success or a failure, stores none twice.
-    """
-    reader = df.sparkSession.read.schema(df.schema)
-    fresh = df
-    if exists(df.sparkSession, path):
-        fresh = df.join(reader.parquet(path), list(keys), "left_anti").select(*df.columns)
-    fresh.write.mode("append").parquet(path)
-    return reader.parquet(path)
+def append_table(df: DataFrame, path: str) -> DataFrame:
+    """Add the rows to a Parquet table, which may be new, and return the whole table."""
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_predictions(df: DataFrame, prediction: str, path: str) -> DataFrame:
@@ -74,3 +67,10 @@ def write_predictions(df: DataFrame, prediction: str, path: str) -> DataFrame:
 def submission_path(folder: str, now: datetime | None = None) -> str:
     """The path for this minute's prediction file."""
     return f"{folder}/{(now or datetime.now()).strftime(SUBMISSION_NAME)}"
+
+
+def free_path(spark: SparkSession, path: str) -> str:
+    """`path`, or if that is taken, the same name in a subfolder `run_2`, `run_3` and so on."""
+    folder, _, name = path.rpartition("/")
+    candidates = chain([path], (f"{folder}/run_{n}/{name}" for n in count(2)))
+    return next(candidate for candidate in candidates if not exists(spark, candidate))

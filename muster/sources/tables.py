@@ -56,8 +56,11 @@ def read_csv(
 
 def read_any(spark: SparkSession, path: str) -> DataFrame:
     """A table of unknown schema: headed CSV if the path ends in `.csv`, otherwise Parquet."""
-    is_csv = path.rstrip("/").lower().endswith(".csv")
-    return read_csv(spark, path) if is_csv else spark.read.parquet(path)
+    return read_csv(spark, path) if _is_csv(path) else spark.read.parquet(path)
+
+
+def _is_csv(path: str) -> bool:
+    return path.rstrip("/").lower().endswith(".csv")
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,11 @@ class Table:
         path = self.find(spark, data_dir)
         if path is None:
             raise FileNotFoundError(f"{data_dir} has no {self.name}.parquet or {self.name}.csv.")
-        if path.endswith(".csv"):
+        return self.read_path(spark, path)
+
+    def read_path(self, spark: SparkSession, path: str) -> DataFrame:
+        """Rows of this kind from anywhere: headed CSV if the path ends in `.csv`, else Parquet."""
+        if _is_csv(path):
             return read_csv(spark, path, self.schema, CSV_HEADERS)
         return spark.read.schema(self.columns).parquet(path)
 

@@ -50,6 +50,10 @@ class Chain(Step):
 
     steps: Sequence[Transformer]
 
+    def steps_of(self, kind: type[Transformer]) -> list:
+        """The steps of one class, for a look at what they have learned."""
+        return [step for step in self.steps if isinstance(step, kind)]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         for step in self.steps:
             dataset = step.transform(dataset)

@@ -14,13 +14,14 @@ from muster.functions.sqltext import column
 from muster.operators.columns import as_categorical
 from muster.operators.joins import KEY_ROWS, Lookup, join_on
 from muster.operators.ordering import number_rows
-from muster.operators.profiling import level_counts
 from muster.operators.reshape import melt_levels, union_all
 from muster.stages.base import Learner, Step
 
 log = logging.getLogger(__name__)
 
 UNKNOWN_CODE = -1
+# Levels that each become a column or a tree bin are collected, so there is a default limit.
+MAX_LEVELS = 10_000
 
 
 class TooManyLevels(ValueError):
@@ -66,8 +67,8 @@ class LevelEncoder(Learner):
     """Learns the codes 0, 1, ... for the sorted levels of columns that have few of them.
 
     A column with more than `max_levels` levels raises `TooManyLevels`. If not `strict`, the error
-    is logged instead and that column's code is null. Codes go to the column's name plus `suffix`,
-    so an empty suffix replaces it, and are marked as categorical unless `as_numbers` is set.
+    is logged instead and that column gets no code. Codes go to the column's name plus `suffix`, so
+    an empty suffix replaces it, and are marked as categorical unless `as_numbers` is set.
     """
 
     columns: Sequence[str]
@@ -103,40 +104,31 @@ class LevelCodes(Step):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         codes = {}
         for name, levels in self.levels.items():
-            code = F.lit(None).cast("int")
             if levels is not None:
                 place = _place_among(levels, dataset.schema[name])
                 code = F.when(place > 0, place - 1).otherwise(self.unknown_code)
-            output = name + self.suffix
-            codes[output] = (
-                code if self.as_numbers else as_categorical(code, output, len(levels or ()))
-            )
+                output = name + self.suffix
+                codes[output] = (
+                    code if self.as_numbers else as_categorical(code, output, len(levels))
+                )
         return dataset.withColumns(codes)
 
 
 class OneHotEncoder(Learner):
     """Learns one 0/1 column per sorted level, named `<column>_1`, `<column>_2`, ...
 
-    No level is left out as a baseline. A column with more than `max_levels` levels raises
-    `TooManyLevels`. If not `strict`, its commonest levels get the indicators instead, which suits
-    free text with a long tail of misspellings.
+    No level is left out, not even as a baseline. A column with more than `max_levels` levels
+    raises `TooManyLevels`.
     """
 
     columns: Sequence[str]
-    max_levels: int = 1000
-    strict: bool = True
+    max_levels: int = MAX_LEVELS
 
     def _fit(self, dataset: DataFrame) -> "Indicators":
         levels, errors = sorted_levels(dataset, self.columns, self.max_levels)
-        for error in errors:
-            if self.strict:
-                raise error
-            log.warning("%s The rarer ones are treated as unseen.", error)
-            counts = level_counts(dataset, [error.column])
-            commonest = counts.orderBy(F.desc("n_rows"), "level_text").limit(self.max_levels)
-            texts = [row.level_text for row in commonest.collect()]
-            levels[error.column] = _in_order(texts, dataset.schema[error.column])
-        return Indicators({name: levels[name] for name in self.columns})
+        if errors:
+            raise errors[0]
+        return Indicators(levels)
 
 
 class Indicators(Step):
@@ -149,11 +141,15 @@ class Indicators(Step):
         """The indicator columns, in order."""
         return [f"{name}_{n + 1}" for name, own in self.levels.items() for n in range(len(own))]
 
+    @property
+    def meanings(self) -> list[tuple[str, str]]:
+        """The column and the level that each indicator stands for."""
+        return [(name, level) for name, own in self.levels.items() for level in own]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         flags = [
             column(name).eqNullSafe(F.lit(level).cast(dataset.schema[name].dataType)).cast("int")
-            for name, own in self.levels.items()
-            for level in own
+            for name, level in self.meanings
         ]
         return dataset.withColumns(dict(zip(self.names, flags))).drop(*self.levels)
 
