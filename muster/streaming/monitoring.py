@@ -1,19 +1,25 @@
 """Measuring predictions that were made before their true outcomes were known."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.missing import measure
 from muster.operators.joins import broadcast_if_small, join_on
-from muster.operators.metrics import accuracy
 from muster.operators.reshape import union_all
-from muster.passengers.labels import REGISTER_KEY, match_register, tally_register
+from muster.passengers.labels import REGISTER_KEY
 from muster.passengers.models import baseline_rules
-from muster.sources.tables import ID, LABEL, REGISTER, TEST
+from muster.sources.sinks import write_table
+from muster.sources.tables import LABEL, REGISTER, TEST
 from muster.streaming.stores import UpsertTable, process_available
-from muster.workspace import exists, materialise, output_folder
+from muster.workspace import materialise, output_folder, write_once
+
+PASSENGERS_PER_BUCKET = 100_000
+MAX_BUCKETS = 65_536
 
 _CELL = ["sex", "pclass"]
+_COUNTS = ["n_passengers", "n_labelled", "n_correct"]
 
 
 def stream_late_label_accuracy(
@@ -24,50 +30,76 @@ def stream_late_label_accuracy(
 ) -> DataFrame:
     """Track the accuracy of the sex-only rule, by sex and class, as true outcomes come in.
 
-    An outcome that contradicts an earlier one withdraws that label. Each batch updates the
-    `accuracy` report and the `answers` per name and age. After the first, only the passengers
-    whom a batch names are matched again, and the report moves by the difference they make.
+    An outcome that contradicts an earlier one withdraws that label. The first run counts the
+    passengers by name and age, in buckets. Each batch then reads only the buckets of the names
+    whose label it changes, and moves the stored `accuracy` report by the difference.
     """
     folder = output_folder(spark, "stream_late_label_accuracy", output_dir)
-    test = TEST.read(spark, data_dir).select(ID, *_CELL, "full_name", measure("age").alias("age"))
+    test = TEST.read(spark, data_dir).withColumn("age", measure("age"))
     predicted = baseline_rules()["sex_only"].transform(test)
-    before_any_label = _scores(predicted.withColumn(LABEL, F.lit(None).cast("int")))
+    counts = predicted.groupBy(*REGISTER_KEY, *_CELL, "prediction").agg(F.count("*").alias("n"))
+    write_once(spark, f"{folder}/passengers", partial(_store_passengers, counts))
+    unlabelled = spark.read.parquet(f"{folder}/passengers/totals")
+    bucket = _bucket(unlabelled)
+    reader = spark.read.schema(counts.withColumn("bucket", bucket).schema)
+    passengers = reader.parquet(f"{folder}/passengers/counts")
+    report = UpsertTable(f"{folder}/accuracy", unlabelled.schema, _CELL)
 
-    tallies = tally_register(REGISTER.stream(spark, data_dir, files_per_batch))
-    answers = UpsertTable(f"{folder}/answers", tallies.schema, REGISTER_KEY)
-    report = UpsertTable(f"{folder}/accuracy", before_any_label.schema, _CELL)
+    def current() -> DataFrame:
+        stored = report.read(spark)
+        return unlabelled if stored.isEmpty() else stored
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        changed = materialise(batch)
-        if batch_no == 0:
-            scores = _scores(match_register(predicted, changed))
-        else:
-            scores = _revise(report.read(spark), predicted, answers.read(spark), changed)
-        # The report goes first: if it has to be redone, it needs the answers as they were.
-        report.upsert(scores, batch_no)
-        answers.upsert(changed, batch_no)
+        changes = materialise(batch)
+        buckets = [row[0] for row in changes.select(bucket).distinct().collect()]
+        named = passengers.where(F.col("bucket").isin(buckets))
+        differences = join_on(named, broadcast_if_small(changes), REGISTER_KEY).selectExpr(
+            *_CELL,
+            "n * (int(after IS NOT NULL) - int(before IS NOT NULL)) AS n_labelled",
+            "n * (int(after <=> prediction) - int(before <=> prediction)) AS n_correct",
+        )
+        report.upsert(_add_up(union_all([current(), differences])), batch_no)
+
+    register = REGISTER.stream(spark, data_dir, files_per_batch)
+    process_available(_label_changes(register), update, f"{folder}/progress")
+    return current()
 
-    process_available(tallies, update, f"{folder}/progress")
-    return report.read(spark) if exists(spark, report.path) else before_any_label
 
+def _label_changes(register: DataFrame) -> DataFrame:
+    """The label `before` and `after` each batch, for the names and ages where they differ.
 
-def _scores(labelled: DataFrame) -> DataFrame:
-    counts = accuracy(labelled, LABEL, "prediction", _CELL).drop("n_predicted_positive")
-    return counts.withColumnRenamed("n_rows", "n_passengers")
+    The state holds when each outcome first arrived. That is the time of its batch, which Spark logs
+    and so keeps when it repeats the batch. The clock must not be set back between two batches.
+    """
+    outcomes = register.where(F.col("full_name").isNotNull() & F.col(LABEL).isNotNull())
+    arrivals = [f"min(if({LABEL} = {n}, batch_time, NULL)) AS first_{n}" for n in (0, 1)]
 
+    def label(comparison: str) -> str:
+        died, survived = (f"((first_{n} {comparison} latest) IS TRUE)" for n in (0, 1))
+        return f"if({died} <> {survived}, int({survived}), NULL)"
 
-def _revise(
-    report: DataFrame, predicted: DataFrame, answers: DataFrame, changed: DataFrame
-) -> DataFrame:
-    """The report once the `changed` tallies have replaced their entries in `answers`."""
-    keys = broadcast_if_small(changed.select(*REGISTER_KEY))
-    named = materialise(join_on(predicted, keys, REGISTER_KEY, "left_semi"))
-    outdated = _scores(match_register(named, join_on(answers, keys, REGISTER_KEY, "left_semi")))
-    counts = ["n_passengers", "n_labelled", "n_correct"]
-    withdrawn = outdated.withColumns({name: -F.col(name) for name in counts})
     return (
-        union_all([report, withdrawn, _scores(match_register(named, changed))])
-        .groupBy(*_CELL)
-        .agg(*[F.sum(name).alias(name) for name in counts])
-        .withColumn("accuracy", F.try_divide("n_correct", "n_labelled"))
+        outcomes.withColumns({"age": measure("age"), "batch_time": F.current_timestamp()})
+        .groupBy(*REGISTER_KEY)
+        .agg(F.max("batch_time").alias("latest"), *map(F.expr, arrivals))
+        .selectExpr(*REGISTER_KEY, f"{label('<')} AS before", f"{label('<=')} AS after")
+        .where("NOT before <=> after")
     )
+
+
+def _store_passengers(counts: DataFrame, path: str) -> None:
+    nothing_known = counts.selectExpr(*_CELL, "n", "0L", "0L").toDF(*_CELL, *_COUNTS)
+    totals = write_table(_add_up(nothing_known), f"{path}/totals")
+    bucketed = counts.withColumn("bucket", _bucket(totals)).repartition("bucket")
+    bucketed.write.partitionBy("bucket").parquet(f"{path}/counts")
+
+
+def _bucket(totals: DataFrame) -> Column:
+    n_passengers = totals.agg(F.zeroifnull(F.sum("n_passengers"))).first()[0]
+    n_buckets = min(n_passengers // PASSENGERS_PER_BUCKET + 1, MAX_BUCKETS)
+    return F.pmod(F.xxhash64(*REGISTER_KEY), F.lit(n_buckets)).cast("int")
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy(*_CELL).agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    return totals.withColumn("accuracy", F.try_divide("n_correct", "n_labelled"))

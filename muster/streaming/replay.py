@@ -4,6 +4,7 @@ Fitted steps are projections and joins to fixed tables, so these streams hold no
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from muster.models.trees import TreeModel
 from muster.passengers.models import DEFAULT_TREES, shallow_forest
@@ -11,7 +12,7 @@ from muster.passengers.recipes import fare_imputer, outcome_encoder, port_filler
 from muster.passengers.steps import FamilyFeatures, NameFeatures
 from muster.sources.tables import ID, TEST, TRAIN
 from muster.stages.base import Chain
-from muster.stages.encoding import LevelEncoder
+from muster.stages.encoding import UNKNOWN_CODE, RankEncoder
 from muster.stages.recipe import Recipe
 from muster.streaming.stores import append_available
 from muster.workspace import output_folder, write_once
@@ -29,7 +30,7 @@ def stream_feature_replay(
     """
     folder = output_folder(spark, "stream_feature_replay", output_dir)
     learners = [
-        LevelEncoder(["embarked"], max_levels=1000),
+        RankEncoder(["embarked"], ID),
         fare_imputer(),
         surname_collapser(),
         outcome_encoder("ticket"),
@@ -42,6 +43,7 @@ def stream_feature_replay(
     features = (
         Chain.load(f"{folder}/model")
         .transform(arrivals)
+        .withColumn("embarked_code", F.coalesce("embarked_code", F.lit(UNKNOWN_CODE)).cast("int"))
         .select(ID, "embarked_code", "fare", "last_name_freq", "ticket_rate")
     )
     return append_available(features, f"{folder}/features", f"{folder}/progress")

@@ -12,6 +12,14 @@ from muster.workspace import exists, names_in, write_once
 
 _BATCH = "batch_no"
 
+# Streams keep one state row per key for good, which must not have to fit on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def append_available(stream: DataFrame, path: str, progress_dir: str) -> DataFrame:
     """Append what has arrived to a Parquet table, exactly once, and return the whole table."""
@@ -22,8 +30,19 @@ def append_available(stream: DataFrame, path: str, progress_dir: str) -> DataFra
 def process_available(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], progress_dir: str
 ) -> None:
-    """Pass the new or changed rows of each waiting batch, and the batch number, to `handle`."""
-    _drain(stream.writeStream.outputMode("update").foreachBatch(handle), progress_dir)
+    """Pass the new or changed rows of each waiting batch, and the batch number, to `handle`.
+
+    State is kept in RocksDB, unless the session names another store.
+    """
+    settings = stream.sparkSession.conf
+    unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
+    try:
+        for key in unset:
+            settings.set(key, _STATE_SETTINGS[key])
+        _drain(stream.writeStream.outputMode("update").foreachBatch(handle), progress_dir)
+    finally:
+        for key in unset:
+            settings.unset(key)
 
 
 def _drain(writer: DataStreamWriter, progress_dir: str) -> None:
