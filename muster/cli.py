@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from muster.catalog import Job, jobs
 from muster.operators.profiling import profile
 from muster.passengers.models import FULL_TREES
+from muster.passengers.recipes import REDUCERS
+from muster.plans.predict.saved import score_passengers
 from muster.session import build_session
 from muster.sources.manifests import ingest, read_lines
 from muster.sources.sinks import write_table
@@ -21,7 +23,13 @@ _OPTION_HELP = {
     "output_dir": "folder for the tables, models and reports that the job delivers",
     "n_trees": "number of trees in the model",
     "age_trees": "number of trees in the forest that fills ages",
-    "n_blocks": "number of fits in which a forest is grown for out-of-bag scoring",
+    "oob_trees": "number of trees per fold from which out-of-bag accuracy is measured",
+    "model_dir": "a model that one of the end-to-end jobs saved",
+    "reducer": f"how features are reduced: {', '.join(REDUCERS)}",
+    "max_levels": "most levels that a category may have",
+    "max_depths": "tree depths to try",
+    "min_leaves": "least numbers of rows per leaf to try",
+    "n_landmarks": "number of points that trace the surface",
     "files_per_batch": "most files that the stream takes at a time",
 }
 
@@ -40,7 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One command per job. Required parameters are positional and the others are options."""
     parser = argparse.ArgumentParser(prog="muster", description="Run a passenger job on Spark.")
     commands = parser.add_subparsers(metavar="command", required=True)
-    for job in [profile_table, ingest_files, *jobs().values()]:
+    for job in [profile_table, ingest_files, score_passengers, *jobs().values()]:
         text = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)
         _add_parameters(command, job)
@@ -57,13 +65,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        kind = int if parameter.annotation in (int, int | None) else str
+        kind = int if parameter.annotation in (int, int | None, Sequence[int]) else str
+        count = "+" if parameter.annotation == Sequence[int] else None
         if parameter.default is parameter.empty:
             command.add_argument(name, type=kind, help=_OPTION_HELP.get(name))
         else:
             text = f"{_OPTION_HELP.get(name, '')} (default: %(default)s)".lstrip()
             flag = "--" + name.replace("_", "-")
-            command.add_argument(flag, type=kind, default=parameter.default, help=text)
+            command.add_argument(flag, type=kind, nargs=count, default=parameter.default, help=text)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

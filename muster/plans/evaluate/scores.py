@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muster.models.calibration import IsotonicCalibrator
 from muster.operators.metrics import RocAnalysis, accuracy, approximate_auc
-from muster.sources.tables import FOLD_SCORES, ID, LABEL, TRAIN
+from muster.sources.tables import FOLD_SCORES, ID, LABEL, TEST, TRAIN
+from muster.workspace import output_folder
 
 _CURVE = ["fold", "scored_as"]
 
@@ -46,11 +48,27 @@ def mean_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     return RocAnalysis(scores, LABEL, "score", ["fold"]).mean_curve()
 
 
+def score_calibration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn each fold's test scores into probabilities, by the outcomes of its held-out rows.
+
+    The curves are saved as `model`, for later scores.
+    """
+    valid = _labelled_scores(spark, data_dir, "valid")
+    curves = IsotonicCalibrator("score", LABEL, "fold").fit(valid)
+    curves.save(f"{output_folder(spark, 'score_calibration', output_dir)}/model")
+    test = _known_scores(spark, data_dir, "test").join(TEST.read(spark, data_dir), ID, "left_semi")
+    calibrated = curves.transform(test)
+    return calibrated.selectExpr("fold", ID, "score", "n_learned AS n_valid", "calibrated")
+
+
+def _known_scores(spark: SparkSession, data_dir: str, *roles: str) -> DataFrame:
+    scores = FOLD_SCORES.read(spark, data_dir).where(F.col("scored_as").isin(*roles))
+    return scores.where(F.col("score").isNotNull() & ~F.isnan("score")).distinct()
+
+
 def _labelled_scores(spark: SparkSession, data_dir: str, *roles: str) -> DataFrame:
     """Each known score of a training passenger once, with their label."""
-    return (
-        FOLD_SCORES.read(spark, data_dir)
-        .where(F.col("scored_as").isin(*roles) & F.col("score").isNotNull() & ~F.isnan("score"))
-        .distinct()
-        .join(TRAIN.read(spark, data_dir).select(ID, LABEL), ID)
-    )
+    labels = TRAIN.read(spark, data_dir).select(ID, LABEL)
+    return _known_scores(spark, data_dir, *roles).join(labels, ID)

@@ -89,6 +89,19 @@ def class_counts_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_counts(train.withColumns(derived), features, by=[LABEL])
 
 
+def family_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count deaths and survivals among those alone and in small, medium and large families."""
+    return (
+        TRAIN.read(spark, data_dir)
+        .groupBy(columns.family_band_name().alias("band_name"))
+        .agg(
+            F.count_if(F.col(LABEL) == 0).alias("n_died"),
+            F.count_if(F.col(LABEL) == 1).alias("n_survived"),
+            F.avg(LABEL).alias("survival_rate"),
+        )
+    )
+
+
 def group_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each family whether its women and boys all died, all survived or were parted."""
     people = PersonKinds().transform(TRAIN.read(spark, data_dir))
