@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from muster.functions.sqltext import column
 from muster.llm.frames import bucket, unused_name
-from muster.operators.joins import broadcast_limit
+from muster.operators.joins import Lookup, broadcast_limit
 from muster.workspace import materialise
 
 MAX_FILTER_BYTES = 64 << 20
@@ -74,9 +74,28 @@ def filter_by_id(docs: DataFrame, ids: DataFrame, *, keep: bool) -> DataFrame:
     other, hit = unused_name(docs, "_listed"), unused_name(docs, "_hit")
     own_type = docs.schema["doc_id"].dataType
     listed = materialise(ids.select(F.col("doc_id").cast(own_type).alias(other)).distinct())
-    on, how = F.col("doc_id") == F.col(other), "left_semi" if keep else "left_anti"
+    on = F.col("doc_id") == F.col(other)
     if listed.count() * _BYTES_PER_ID <= broadcast_limit(docs.sparkSession):
-        return docs.join(F.broadcast(listed), on, how)
+        return docs.join(F.broadcast(listed), on, "left_semi" if keep else "left_anti")
     probed = BlockedBloomFilter.build(listed).probe(docs, "doc_id", hit)
-    checked = probed.where(hit).join(listed.hint("shuffle_hash"), on, how)
-    return (checked if keep else checked.union(probed.where(~F.col(hit)))).drop(hit)
+    # The optimiser would move a semi or anti join ahead of the filter, and so shuffle every row.
+    checked = probed.where(hit).join(listed.hint("shuffle_hash"), on, "inner" if keep else "left")
+    if keep:
+        return checked.drop(other, hit)
+    false_hits = checked.where(F.col(other).isNull()).drop(other)
+    return probed.where(~F.col(hit)).union(false_hits).drop(hit)
+
+
+def attach_listed(lookup: Lookup, rows: DataFrame) -> DataFrame:
+    """Only the rows whose key the lookup lists, with its values. The others are not shuffled."""
+    if lookup.n_bytes > broadcast_limit(rows.sparkSession):
+        key, hit = lookup.keys[0], unused_name(rows, "_hit")
+        bloom = BlockedBloomFilter.build(lookup.table.select(key))
+        rows = bloom.probe(rows, key, hit).where(hit).drop(hit)
+    return lookup.attach(rows, "doc_id").dropna(subset=lookup.values)
+
+
+def sharing(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` some other row has too, however many rows one key may hold."""
+    shared = Lookup.aggregate(rows, [key], F.lit(True).alias("_shared"), min_rows=2)
+    return attach_listed(shared, rows).drop("_shared")

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.llm.text import clean_text
-from muster.operators.joins import Lookup
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -62,12 +61,6 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), clean_text("text").alias("text"))
 
 
-def sharing(rows: DataFrame, key: str, id_col: str = "doc_id") -> DataFrame:
-    """The rows whose `key` some other row has too, however many rows one key may hold."""
-    shared = Lookup.aggregate(rows, [key], F.lit(True).alias("_shared"), min_rows=2)
-    return shared.attach(rows, id_col).where("_shared").drop("_shared")
-
-
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm.arrays import expand, group_sums, list_array, mix, slices
-from muster.llm.bloom import filter_by_id
+from muster.llm.bloom import attach_listed, filter_by_id, sharing
 from muster.llm.frames import (
     freeing_shuffles,
     id_and_text,
     one_row_per_id,
     salted_join,
-    sharing,
     unused_name,
 )
 from muster.llm.text import Bytes, RollingHash, clean_text, text_chunks
@@ -122,7 +121,7 @@ def _repeated_lines(corpus: DataFrame, max_edits: int, min_words: int) -> DataFr
 
 def _followers(lines: DataFrame, earliest: Lookup) -> DataFrame:
     """Each line with the earliest line of its key, unless it is that line."""
-    paired = earliest.attach(lines, "doc_id").select(*_LINE, *_EARLIER)
+    paired = attach_listed(earliest, lines).select(*_LINE, *_EARLIER)
     return paired.where("doc_id <> earlier_doc_id OR line_no <> earlier_line_no")
 
 

@@ -71,6 +71,7 @@ def test_rows_are_filtered_exactly_by_more_ids_than_can_be_broadcast(spark, spre
     result = filter_by_id(docs, spark.range(0, 30_000, 3).toDF("doc_id"), keep=keep)
     assert result.dtypes == docs.dtypes
     assert values(result, "id") == [n for n in range(30_000) if (n > 0 and n % 3 == 0) == keep]
+    assert re.search(r"(?s)ShuffledHashJoin.*Exchange.*BroadcastHashJoin", final_plan(result))
 
 
 def test_the_join_removes_the_false_positives_of_a_full_filter(spark, spread_out):
