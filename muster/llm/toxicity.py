@@ -7,6 +7,7 @@ learned lexicon adapts the model to the languages and slang of the labelled docu
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -42,7 +43,8 @@ SECOND_PERSON = tuple(
 DISGUISES, DISGUISED_LETTERS = b"013457@$", b"oieastas"
 
 _STEM_BYTES = 6
-_STRENGTH_TIERS = (0.3, 0.5, 0.7)
+_STRENGTH_TIERS = (0.12, 0.21, 0.35, 0.5, 0.7)
+_OFFENSIVE_STRENGTH = 0.5
 _NEAR_WORDS = 3
 _FILTER_BITS = 18
 _UNDISGUISE = bytes.maketrans(DISGUISES, DISGUISED_LETTERS)
@@ -83,21 +85,30 @@ class _Terms:
 
 @dataclass(frozen=True)
 class ToxicityFeatures:
-    """The lexicons. Each learned word or stem has the numbers of toxic and clean texts with it."""
+    """The lexicons. Each learned word or stem has the numbers of toxic and clean texts with it.
+
+    Terms no stronger than `cutoff` did not all fit into the lexicon, so none of them counts.
+    """
 
     insults: _Terms
     pronouns: _Terms
     learned: _Terms
     n_toxic: np.ndarray
     n_clean: np.ndarray
+    cutoff: float
 
     @classmethod
     def learn(cls, sample: DataFrame, insults: Sequence[str], max_terms: int) -> Self:
-        """Count the terms of a sample's texts by `label`, and keep the most telling ones."""
+        """Count the terms of a sample's texts by `label`, and keep the most telling ones.
+
+        A toxic text with a given insult is explained already, and says nothing of its other words.
+        """
+        given = _Terms.of(insults)
+        count = partial(_count_terms, insults=given)
         toxic, clean = F.col("n_toxic"), F.col("n_clean")
         without_one_clean_text = _strength(toxic, F.greatest(clean - 1, F.lit(0)))
         counts = (
-            sample.mapInArrow(_count_terms, "term long, n_toxic long, n_clean long")
+            sample.mapInArrow(count, "term long, n_toxic long, n_clean long")
             .groupBy("term")
             .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
             .where(without_one_clean_text >= _STRENGTH_TIERS[0])
@@ -107,8 +118,9 @@ class ToxicityFeatures:
         )
         terms, n_toxic, n_clean = (values.to_numpy() for values in counts.columns)
         order = np.argsort(terms.view(np.uint64))
-        lexicons = _Terms.of(insults), _Terms.of(SECOND_PERSON)
-        return cls(*lexicons, _Terms(terms.view(np.uint64)[order]), n_toxic[order], n_clean[order])
+        lexicons = given, _Terms.of(SECOND_PERSON), _Terms(terms.view(np.uint64)[order])
+        cutoff = _strength(n_toxic, n_clean).min(initial=1) if len(terms) == max_terms else 0
+        return cls(*lexicons, n_toxic[order], n_clean[order], cutoff)
 
     def measure(self, texts: pa.Array, labels: np.ndarray | None = None) -> dict[str, np.ndarray]:
         """Every feature of a batch of texts, by name.
@@ -119,17 +131,19 @@ class ToxicityFeatures:
         words = lower_words(texts)
         owners, n_words, terms = words.owners(), np.maximum(words.counts(), 1), _terms(words)
         pronouns = self.pronouns.find(terms["word"])[0]
-        offences = [self.insults.find(terms["word"])[0]]
-        found = {"insults": offences[0], "second_person": pronouns}
+        insults = self.insults.find(terms["word"])[0]
+        offences, found = [insults], {"insults": insults, "second_person": pronouns}
+        own = np.zeros((2, len(texts))) if labels is None else _evidence(labels, owners[insults])
         for kind, hashes in terms.items():
             places, entries = self.learned.find(hashes)
-            own = (0, 0) if labels is None else (labels[owners[places]], 1 - labels[owners[places]])
-            strength = _strength(self.n_toxic[entries] - own[0], self.n_clean[entries] - own[1])
+            toxic, clean = own[:, owners[places]]
+            strength = _strength(self.n_toxic[entries] - toxic, self.n_clean[entries] - clean)
+            strength[strength <= self.cutoff] = 0
             is_first = np.zeros(len(places), bool)
             is_first[np.unique((owners[places] << 32) | entries, return_index=True)[1]] = True
             for tier in _STRENGTH_TIERS:
                 found[f"{kind}s_above_{tier}"] = places[is_first & (strength >= tier)]
-            offences.append(places[strength >= _STRENGTH_TIERS[1]])
+            offences.append(places[strength >= _OFFENSIVE_STRENGTH])
         found["aimed_offences"] = _near(np.unique(np.concatenate(offences)), pronouns, owners)
         counts = {name: np.bincount(owners[at], None, len(texts)) for name, at in found.items()}
         source = Bytes.of(texts)
@@ -245,15 +259,22 @@ def _lowest_shingles(texts: pa.Array) -> pa.Array:
     return pa.array(lowest.view(np.int64))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _evidence(labels: np.ndarray, insulting: np.ndarray) -> np.ndarray:
+    """Whether each text counts as toxic, and whether as clean, for the terms that it holds."""
+    counts = np.array([labels == 1, labels == 0])
+    counts[0, insulting] = False
+    return counts
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch], insults: _Terms) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         words = lower_words(chunk["text"])
-        for hashes in _terms(words).values():
+        owners, kinds = words.owners(), _terms(words)
+        evidence = _evidence(chunk["label"].to_numpy(), owners[insults.find(kinds["word"])[0]])
+        for hashes in kinds.values():
             order = np.argsort(hashes, kind="stable")
-            terms, owners = hashes[order].view(np.int64), words.owners()[order]
-            once, _ = equal_runs(terms, owners)
-            first, n_texts = equal_runs(terms[once])
-            n_toxic = group_sums(chunk["label"].to_numpy()[owners[once]], bounds_of(n_texts))
-            yield pa.record_batch(
-                {"term": terms[once[first]], "n_toxic": n_toxic, "n_clean": n_texts - n_toxic}
-            )
+            once = order[equal_runs(hashes[order], owners[order])[0]]
+            first, n_texts = equal_runs(hashes[once])
+            n_toxic, n_clean = (group_sums(e[owners[once]], bounds_of(n_texts)) for e in evidence)
+            terms = hashes[once[first]].view(np.int64)
+            yield pa.record_batch({"term": terms, "n_toxic": n_toxic, "n_clean": n_clean})
