@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm.arrays import bounds_of, equal_runs, expand, group_sums, list_array, mix
-from muster.llm.bloom import filter_by_id
+from muster.llm.bloom import attach_listed, filter_by_id
 from muster.llm.dart_minhash import signatures
 from muster.llm.frames import bucket, freeing_shuffles, id_and_text, one_row_per_id, salted_join
 from muster.llm.text import Bytes, lower_words, shingles, span_hashes, text_chunks
@@ -65,14 +65,15 @@ def near_duplicate_classes(
     with freeing_shuffles(docs.sparkSession):
         columns = "doc_id long, hash_1 long, hash_2 long, weight long, bands array<long>"
         sketches = materialise(corpus.mapInArrow(measure.sketch, columns))
-        copies = Lookup.aggregate(sketches, _FINGERPRINT, F.min("doc_id").alias("node"), min_rows=2)
-        sketches = copies.attach(sketches, "doc_id").drop(*_FINGERPRINT)
-        sketches = materialise(sketches.withColumn("node", F.coalesce("node", "doc_id")))
-        members = _neighbourhoods(sketches.where("doc_id = node"))
+        firsts = Lookup.aggregate(sketches, _FINGERPRINT, F.min("doc_id").alias("node"), min_rows=2)
+        copies = materialise(attach_listed(firsts, sketches).select("doc_id", "node"))
+        distinct = filter_by_id(sketches, copies.where("doc_id <> node"), keep=False)
+        members = _neighbourhoods(distinct)
         texts = materialise(filter_by_id(corpus, members, keep=True))
-        classes = _classes(sketches, _link_up(members, texts, measure))
+        classes = _classes(copies, _link_up(members, texts, measure))
+    nodes = sketches.select("doc_id").join(copies, "doc_id", "left")
     class_id = F.coalesce("class_id", "doc_id")
-    return classes.attach(sketches.select("doc_id", "node"), "doc_id").select(
+    return classes.attach(nodes.withColumn("node", F.coalesce("node", "doc_id")), "doc_id").select(
         "doc_id",
         class_id.alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -91,7 +92,7 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     """One row per `pivot` and member, with the `n_blocks` that the neighbourhood fills."""
     bands = sketches.select("doc_id", "weight", F.explode("bands").alias("band"))
     buckets = Lookup.aggregate(bands, ["band"], F.min("doc_id").alias("pivot"), min_rows=2)
-    members = materialise(buckets.attach(bands, "doc_id").drop("band").dropna().distinct())
+    members = materialise(attach_listed(buckets, bands).drop("band").distinct())
     n_blocks = _n_blocks(F.count("*"), F.sum("weight")).alias("n_blocks")
     return materialise(Lookup.aggregate(members, ["pivot"], n_blocks).attach(members, "doc_id"))
 
@@ -186,11 +187,14 @@ def _cross_tiles(members: DataFrame) -> DataFrame:
     return paired.select(tile.alias("tile"), "doc_id")
 
 
-def _classes(sketches: DataFrame, components: DataFrame) -> Lookup:
+def _classes(copies: DataFrame, components: DataFrame) -> Lookup:
     """The `class_id` and `class_size` of every `node` that is not alone in its class."""
-    nodes = sketches.groupBy("node").agg(F.count("*").alias("n")).join(components, "node", "left")
-    nodes = nodes.where("n > 1 OR component IS NOT NULL")
-    nodes = materialise(nodes.withColumn("component", F.coalesce("component", "node")))
+    nodes = materialise(
+        copies.groupBy("node")
+        .count()
+        .join(components, "node", "full")
+        .selectExpr("node", "coalesce(count, 1) AS n", "coalesce(component, node) AS component")
+    )
     totals = F.min("node").alias("class_id"), F.sum("n").alias("class_size")
     classified = Lookup.aggregate(nodes, ["component"], *totals).attach(nodes, "node")
     return Lookup.store(classified.drop("component").withColumnRenamed("n", KEY_ROWS), ["node"])
