@@ -12,7 +12,6 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -48,17 +47,21 @@ def pack_documents(
     end = end_id.to_bytes(_ID_BYTES, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
         documents = (
             Piece(doc_id, 0, len(ids) + 1, ids.astype("<u4", copy=False).tobytes() + end)
-            for batch in batches
+            for batch in itertools.chain([first], batches)
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), shared.value.encode(batch["text"]))
         )
-        first_id = TaskContext.get().partitionId() << 32
+        first_id = first["partition"][0].as_py() << 32
         rows = _rows(harmonic_bins(documents, capacity, min_fill), first_id)
         while some := list(itertools.islice(rows, _PIECES_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*some))), schema=_PIECES)
 
-    return one_row_per_id(id_and_text(docs)).mapInArrow(pack, from_arrow_schema(_PIECES))
+    # Unlike the task's number, this stays distinct when a later step coalesces partitions.
+    corpus = one_row_per_id(id_and_text(docs)).withColumn("partition", F.spark_partition_id())
+    return corpus.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
