@@ -35,6 +35,7 @@ def find_overlaps(
     benchmark: DataFrame,
     min_coverage: float = 0.5,
     min_tile: int = 4,
+    long_tile: float = math.inf,
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Every document and test item such that tiles cover `min_coverage` of the item's words.
@@ -42,7 +43,8 @@ def find_overlaps(
     `benchmark` has an integer `item_id` and a `text`. Case and punctuation are ignored, and a tile
     has at least `min_tile` words, so shorter, empty and null texts match nothing. The benchmark is
     measured and broadcast in blocks of about `block_bytes`; each block costs one scan of the
-    documents, which are never shuffled.
+    documents, which are never shuffled. One tile of `long_tile` words is enough whatever the
+    coverage, which catches excerpts of long items.
 
     Returns `doc_id`, `item_id`, `coverage` and the `tiles` as word offsets. In both tables rows
     without an id are left out, rows that share one count once with their greatest text, and other
@@ -59,7 +61,7 @@ def find_overlaps(
     def scan(block: int) -> DataFrame:
         index = _SeedIndex(items.where(bucket(n_blocks, "item_id") == block).toArrow(), min_tile)
         shared = docs.sparkSession.sparkContext.broadcast(index)
-        tile = partial(_tile_documents, index=shared, min_coverage=min_coverage)
+        tile = partial(_tile_documents, shared, min_coverage, long_tile)
         return corpus.mapInArrow(tile, from_arrow_schema(_OVERLAPS))
 
     return reduce(DataFrame.union, map(scan, range(n_blocks)))
@@ -166,7 +168,7 @@ class _SeedIndex:
         found, seeds = find(self.seeds, windows[likely])
         return likely[found], seeds
 
-    def candidates(self, seeds: np.ndarray, min_coverage: float) -> np.ndarray:
+    def candidates(self, seeds: np.ndarray, min_coverage: float, long_tile: float) -> np.ndarray:
         """The items that the seeds cover well enough. Tiles can cover no more than seeds do."""
         seeds = np.unique(seeds)
         places = np.sort(self.places[ranges(self.first[seeds], self.counts[seeds])])
@@ -174,11 +176,12 @@ class _SeedIndex:
         first, _ = equal_runs(self.owners[places])
         items = self.owners[places[first]]
         lengths = self.bounds[items + 1] - self.bounds[items]
-        return items[np.add.reduceat(fresh, first) / lengths >= min_coverage]
+        covered = np.add.reduceat(fresh, first)
+        return items[(covered / lengths >= min_coverage) | (covered >= long_tile)]
 
 
 def _tile_documents(
-    batches: Iterator[pa.RecordBatch], index: Broadcast, min_coverage: float
+    index: Broadcast, min_coverage: float, long_tile: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     items: _SeedIndex = index.value
     for chunk in text_chunks(batches):
@@ -188,11 +191,12 @@ def _tile_documents(
         hits = np.searchsorted(places, words.bounds)
         for doc in np.flatnonzero(np.diff(hits)):
             text = hashes[words.bounds[doc] : words.bounds[doc + 1]]
-            for item in items.candidates(seeds[hits[doc] : hits[doc + 1]], min_coverage):
+            for item in items.candidates(seeds[hits[doc] : hits[doc + 1]], min_coverage, long_tile):
                 pattern = items.words[items.bounds[item] : items.bounds[item + 1]]
                 tiles = greedy_tiles(pattern, text, items.width)
-                coverage = sum(length for _, _, length in tiles) / len(pattern)
-                if coverage >= min_coverage:
+                lengths = [0, *(length for _, _, length in tiles)]
+                coverage = sum(lengths) / len(pattern)
+                if coverage >= min_coverage or max(lengths) >= long_tile:
                     row = chunk["doc_id"][doc].as_py(), items.ids[item], coverage, tiles
                     rows.append(dict(zip(_OVERLAPS.names, row)))
         yield pa.RecordBatch.from_pylist(rows, _OVERLAPS)

@@ -71,6 +71,13 @@ def test_whole_reordered_and_edited_items_are_found(spark, block_bytes):
     assert found[3, 7][1] == [(0, 2, 12), (13, 15, 27)]
 
 
+def test_one_long_tile_can_be_enough(spark):
+    item = made_up_words(random.Random(2), 100)
+    docs = documents(spark, [(1, " ".join(item[20:33])), (2, " ".join(item[20:32] + item[50:62]))])
+    overlaps = find_overlaps(docs, benchmark(spark, (7, " ".join(item))), long_tile=13)
+    assert overlaps.collect() == [(1, 7, 0.13, [(20, 0, 13)])]
+
+
 def test_odd_rows(spark):
     rng = random.Random(1)
     item, long = made_up_prose(rng, 10), made_up_prose(rng, 300_000)
