@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from muster.llm.decontamination import remove_contaminated
 from muster.llm.frames import unused_name
-from muster.llm.jobs import DECISION_THRESHOLD, fit_quality, pack, with_checksums
+from muster.llm.jobs import DECISION_THRESHOLD, QUOTATION_WORDS, fit_quality, pack, with_checksums
 from muster.llm.line_dedup import remove_repeated_lines
 from muster.llm.near_dedup import remove_near_duplicates
 from muster.llm.tables import BENCHMARK, read_documents
@@ -48,8 +48,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of a benchmark item. Null and empty ones stay."""
-    return remove_contaminated(docs, BENCHMARK.read(spark, sf_dir))
+    """Drop the documents that hold half of a benchmark item or quote it. Null texts stay."""
+    return remove_contaminated(docs, BENCHMARK.read(spark, sf_dir), long_tile=QUOTATION_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
