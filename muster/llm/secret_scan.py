@@ -32,7 +32,6 @@ PATTERNS = {
 }
 TAGGED = "tagged"
 
-_KINDS = [*PATTERNS, TAGGED]
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _FEATURE_BITS = 20
 _LENGTH_CLASSES = np.searchsorted([1, 2, 3, 4, 6, 9, 12, 15, 19, 23, 27, 31], np.arange(33))
@@ -84,7 +83,7 @@ def scan_secrets(docs: DataFrame, tagger: SecretTagger, output: str = "secrets")
     """Add the secrets in each row's `text`: an array of `kind`, `start` and exclusive `end`.
 
     Offsets count code points. Each of the `PATTERNS` gives its leftmost non-overlapping matches
-    that are long enough. The tagger adds, as kind `tagged`, each span that none of those contains.
+    that are long enough. The tagger adds its own spans as kind `tagged`. Kinds may overlap.
     Spans are ordered by start and then by kind. Null and empty texts have none. Every row comes
     out once with its other columns, and a column named `output` is replaced.
     """
@@ -128,17 +127,7 @@ def _find_secrets(texts: pa.Array, tagger: SecretTagger) -> list[list[tuple[str,
             found[row] += [(kind, start, end) for start, end in spans if end - start >= min_length]
     for row, start, end in tagger.spans(texts):
         found[row].append((TAGGED, start, end))
-    return [_in_order(spans) for spans in found]
-
-
-def _in_order(spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Sort the spans, and drop the tagged ones that a pattern's span contains."""
-    kept, reached = [], 0
-    for kind, start, end in sorted(spans, key=lambda span: (span[1], _KINDS.index(span[0]))):
-        if kind != TAGGED or end > reached:
-            kept.append((kind, start, end))
-        reached = max(reached, end)
-    return kept
+    return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 
 def _code_points(source: Bytes, owners: np.ndarray, offsets: np.ndarray) -> np.ndarray:
