@@ -7,6 +7,8 @@ greatest text stays.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,26 @@ from muster.llm.tables import BENCHMARK, read_documents
 from muster.session import build_session
 from muster.workspace import output_folder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have texts cross to Python 8 MB at a time, unless the session has chosen a size.
+
+    Several copies of a batch live outside the heap, where an executor has little room.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "8m"))
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
+
+@_in_small_batches
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, null and blank ones among them."""
     score = unused_name(docs, "score")
@@ -28,6 +49,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return scored.where(F.col(score) >= DECISION_THRESHOLD).drop(score)
 
 
+@_in_small_batches
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines seen before and update `n_chars`. A document left blank by that goes.
 
@@ -42,16 +64,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return cleaned.drop(removed)
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies. Null equals empty text."""
     return remove_near_duplicates(docs)
 
 
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half of a benchmark item or quote it. Null texts stay."""
     return remove_contaminated(docs, BENCHMARK.read(spark, sf_dir), long_tile=QUOTATION_WORDS)
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' token ids into the pieces of sequences. A null text is one end token."""
     return with_checksums(pack(docs))
