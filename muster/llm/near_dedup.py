@@ -29,7 +29,7 @@ from muster.operators.components import EDGES_PER_CHUNK, connected_components
 from muster.operators.joins import KEY_ROWS, Lookup
 from muster.workspace import materialise
 
-DOCS_PER_BLOCK = 256
+DOCS_PER_BLOCK = 128
 SHINGLES_PER_BLOCK = 500_000
 
 _FINGERPRINT = ["hash_1", "hash_2"]
