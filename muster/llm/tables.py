@@ -22,4 +22,6 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, cores = DOCUMENTS.read(spark, data_dir), spark.sparkContext.defaultParallelism
     n_bytes = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     n_tasks = math.ceil(n_bytes / _BYTES_PER_TASK)
-    return docs.repartition(min(n_tasks, cores)) if 1 < n_tasks <= 2 * cores else docs
+    if not 1 < n_tasks <= 2 * cores:
+        return docs
+    return docs.repartition(min(n_tasks, cores), "doc_id").sortWithinPartitions("doc_id")
