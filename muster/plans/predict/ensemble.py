@@ -25,7 +25,7 @@ def forest_ensemble_job(
     data_dir: str,
     output_dir: str | None = None,
     n_trees: int = DEFAULT_TREES,
-    oob_trees: int = 10,
+    oob_trees: int = 5,
     max_levels: int = MAX_LEVELS,
 ) -> DataFrame:
     """Engineer both tables together, train five fold forests and average their test probabilities.
@@ -34,7 +34,8 @@ def forest_ensemble_job(
     out-of-bag accuracy and feature importances, and of the mean validation ROC curve.
 
     MLlib does not reveal which rows a tree missed. So the out-of-bag accuracy is that of
-    `oob_trees` further trees per fold, with the same settings and a known full-size draw each.
+    `oob_trees` further trees per fold, with the same settings and a known full-size draw each. Five
+    such trees score nine rows in ten, and a little less accurately than a whole forest would.
     """
     folder = output_folder(spark, "forest_ensemble_job", output_dir)
     matrix = PooledMatrix.build(*read_splits(spark, data_dir).values(), max_levels)
