@@ -17,7 +17,7 @@ from muster.llm.tokenizing import TextEncoder
 from tests.llm.support import documents, made_up_prose
 from tests.support import final_plan, read_input, to_pandas
 
-FRAGMENTS = ["It", "'s", "ΟΣ", "42", "<|endoftext|>", *" \n\t\r\x0b\x0c\x1c\xa0é́"]
+FRAGMENTS = ["It", ".", ",", "'s", "ΟΣ", "42", "<|endoftext|>", *" \n\t\r\x0b\x0c\x1c\xa0é́"]
 
 
 def vocabulary(name: str = VOCABULARY) -> str:
@@ -26,7 +26,7 @@ def vocabulary(name: str = VOCABULARY) -> str:
 
 @pytest.mark.parametrize(("name", "by_word"), [(VOCABULARY, True), ("byte_bpe_50k.json", False)])
 def test_ids_are_those_of_the_plain_tokenizer(monkeypatch, name, by_word):
-    monkeypatch.setattr(tokenizing, "MAX_CACHED_WORDS", 150)
+    monkeypatch.setattr(tokenizing, "MAX_CACHE_BYTES", 9000)
     rng, plain = random.Random(0), Tokenizer.from_file(vocabulary(name))
     encoder = TextEncoder(vocabulary(name), by_word=by_word)
     for _ in range(20):
@@ -80,6 +80,12 @@ def test_odd_rows_survive_a_round_trip_through_sequences(spark):
     assert pack_documents(documents(spark, []), encoder, end_id=1).collect() == []
 
 
+def test_sequence_ids_stay_distinct_when_partitions_are_coalesced(spark):
+    docs = spark.range(0, 6, numPartitions=3).selectExpr("id AS doc_id", "'a b c' AS text")
+    pieces = pack_documents(docs, TextEncoder(vocabulary()), end_id=1, capacity=4).coalesce(1)
+    assert len({row.sequence_id for row in pieces.collect()}) == 6
+
+
 def test_the_report_is_gapless_tight_and_needs_no_shuffle(spark, medium_dir):
     report = packed_pieces(spark, medium_dir)
     assert "Exchange" not in final_plan(report)
