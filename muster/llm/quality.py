@@ -11,9 +11,8 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from muster.llm.arrays import expand, group_sums, list_array, mix
+from muster.llm.arrays import expand, group_sums, mix
 from muster.llm.frames import labelled_sample
 from muster.llm.text import Bytes, Tokens, lower_words, map_texts, shingles
 
@@ -57,14 +56,14 @@ class QualityClassifier:
         cost of scoring a document. Copies of a text count once, and blank texts not at all.
         """
         sample = labelled_sample(docs, labels, label, max_labelled)
-        terms = map_texts(_term_lists, "text", "array<float>").alias("terms")
-        order = F.xxhash64("text", "label").alias("order")
-        rows = sample.select(order, "label", terms).toArrow().sort_by("order")
-        matrix = rows["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _N_TERMS)
+        rows = sorted(sample.select(map_texts(_packed_terms, "text", "binary"), "label").collect())
+        matrix = np.zeros((len(rows), _N_TERMS), np.float32)
+        for terms, (packed, _) in zip(matrix, rows):
+            terms[:] = np.frombuffer(packed, np.float16)
         has_terms = matrix.any(axis=1)
         projection = _singular_directions(matrix, n_dimensions)
         vectors = _unit_rows(matrix @ projection)[has_terms]
-        known = rows["label"].to_numpy()[has_terms].astype(np.float32)
+        known = np.array([row.label for row in rows], np.float32)[has_terms]
         return cls(projection, vectors, known, n_neighbours)
 
     def transform(self, docs: DataFrame, output: str = "score") -> DataFrame:
@@ -106,8 +105,8 @@ def term_matrix(texts: pa.Array) -> np.ndarray:
     return np.hstack(kinds, dtype=np.float32)
 
 
-def _term_lists(texts: pa.Array) -> pa.Array:
-    return list_array(term_matrix(texts).ravel(), np.full(len(texts), _N_TERMS))
+def _packed_terms(texts: pa.Array) -> pa.Array:
+    return pa.array([terms.tobytes() for terms in term_matrix(texts).astype(np.float16)])
 
 
 def _bucket_counts(tokens: Tokens, hashes: np.ndarray, n_buckets: int) -> np.ndarray:
