@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from muster.llm.arrays import equal_runs, find, ranges
 from muster.llm.bloom import filter_by_id
-from muster.llm.frames import bucket, id_and_text, one_row_per_id
+from muster.llm.frames import broadcast_model, bucket, id_and_text, one_row_per_id
 from muster.llm.text import RollingHash, clean_text, lower_words, text_chunks
 
 _FILTER_BITS = 24
@@ -60,7 +60,7 @@ def find_overlaps(
 
     def scan(block: int) -> DataFrame:
         index = _SeedIndex(items.where(bucket(n_blocks, "item_id") == block).toArrow(), min_tile)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+        shared = broadcast_model(docs.sparkSession, index)
         tile = partial(_tile_documents, shared, min_coverage, long_tile)
         return corpus.mapInArrow(tile, from_arrow_schema(_OVERLAPS))
 

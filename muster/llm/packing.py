@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from muster.llm.frames import id_and_text, one_row_per_id
+from muster.llm.frames import broadcast_model, id_and_text, one_row_per_id
 from muster.llm.tokenizing import TextEncoder
 
 _ID_BYTES = 4
@@ -43,7 +43,7 @@ def pack_documents(
     if capacity < 1 or not 0 <= min_fill <= 1:
         raise ValueError("capacity must be positive and min_fill between 0 and 1.")
     # A worker keeps a broadcast value between tasks, and with it the words it has tokenized.
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = broadcast_model(docs.sparkSession, encoder)
     end = end_id.to_bytes(_ID_BYTES, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from muster.llm.arrays import expand, group_sums, mix
-from muster.llm.frames import labelled_sample
+from muster.llm.frames import broadcast_model, labelled_sample
 from muster.llm.text import Bytes, Tokens, lower_words, map_texts, shingles
 
 # The number of hash buckets for each kind of term.
@@ -73,7 +73,7 @@ class QualityClassifier:
         similar to no labelled one gets their share of good labels, or 0.5 if there were none.
         Every row comes out once with its other columns, and a column named `output` is replaced.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = broadcast_model(docs.sparkSession, self)
         score = map_texts(lambda texts: pa.array(shared.value.scores(texts)), "text", "double")
         return docs.withColumn(output, score)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from muster.llm.arrays import GOLDEN, group_sums
 from muster.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainCrf
+from muster.llm.frames import broadcast_model
 from muster.llm.secret_examples import made_up_examples
 from muster.llm.text import Bytes, Tokens, map_texts, span_hashes
 
@@ -87,7 +88,7 @@ def scan_secrets(docs: DataFrame, tagger: SecretTagger, output: str = "secrets")
     Spans are ordered by start and then by kind. Null and empty texts have none. Every row comes
     out once with its other columns, and a column named `output` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = broadcast_model(docs.sparkSession, tagger)
 
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array(_find_secrets(texts, shared.value), _SPANS)
@@ -101,7 +102,7 @@ def redact_secrets(docs: DataFrame, tagger: SecretTagger, mask: str = "[SECRET]"
 
     Null texts stay null, and all rows and other columns stay as they are.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = broadcast_model(docs.sparkSession, tagger)
 
     def redact(text: str, spans: list[tuple[str, int, int]]) -> str:
         parts, reached = [], 0

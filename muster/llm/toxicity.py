@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from muster.llm.arrays import bounds_of, equal_runs, find, group_sums, list_array
 from muster.llm.boosting import CalibratedTrees
-from muster.llm.frames import freeing_shuffles, labelled_sample
+from muster.llm.frames import broadcast_model, freeing_shuffles, labelled_sample
 from muster.llm.text import (
     Bytes,
     Tokens,
@@ -229,7 +229,7 @@ class ToxicityClassifier:
         0.5. Every row comes out once with its other columns, and a column named `output` is
         replaced.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = broadcast_model(docs.sparkSession, self)
         score = map_texts(lambda texts: pa.array(shared.value.scores(texts)), "text", "double")
         return docs.withColumn(output, score)
 
