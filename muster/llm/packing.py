@@ -2,7 +2,7 @@
 
 A piece longer than `1 / (k + 1)` and at most `1 / k` of the capacity is of class `k`, and a
 sequence holds exactly `k` pieces of that class. A piece's class does not depend on any other, so
-every task packs its own documents in one pass: nothing is sorted, shuffled or collected.
+every task packs its own documents in one pass: nothing is shuffled or collected.
 """
 
 import itertools
@@ -36,9 +36,10 @@ def pack_documents(
 
     Returns one row per piece: `doc_id`, its `start` and `length` among the document's `doc_tokens`,
     its `sequence_id` and `offset` there, and its `ids` as little-endian unsigned 32-bit numbers.
-    Sequence ids are unique but not dense, and which documents share a sequence depends on the
-    input's partitions. A null or empty text is just `end_id`. Rows without an id are left out, rows
-    that share one count once with their greatest text, and other columns are ignored.
+    Sequence ids are unique but not dense. Which documents share a sequence depends on the input's
+    partitions but not on the order within them, so a task that is run again gives the same
+    sequences. A null or empty text is just `end_id`. Rows without an id are left out, rows that
+    share one count once with their greatest text, and other columns are ignored.
     """
     if capacity < 1 or not 0 <= min_fill <= 1:
         raise ValueError("capacity must be positive and min_fill between 0 and 1.")
@@ -59,9 +60,10 @@ def pack_documents(
         while some := list(itertools.islice(rows, _PIECES_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*some))), schema=_PIECES)
 
+    corpus = one_row_per_id(id_and_text(docs)).sortWithinPartitions("doc_id")
     # Unlike the task's number, this stays distinct when a later step coalesces partitions.
-    corpus = one_row_per_id(id_and_text(docs)).withColumn("partition", F.spark_partition_id())
-    return corpus.mapInArrow(pack, from_arrow_schema(_PIECES))
+    numbered = corpus.withColumn("partition", F.spark_partition_id())
+    return numbered.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

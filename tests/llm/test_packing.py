@@ -86,6 +86,17 @@ def test_sequence_ids_stay_distinct_when_partitions_are_coalesced(spark):
     assert len({row.sequence_id for row in pieces.collect()}) == 6
 
 
+def test_a_partition_gives_the_same_sequences_in_whatever_order_its_rows_arrive(spark):
+    rng, encoder = random.Random(0), TextEncoder(vocabulary())
+    rows = [(n, made_up_prose(rng, rng.randint(1, 30))) for n in range(60)]
+
+    def packed(arrival: list[tuple[int, str]]) -> list:
+        docs = documents(spark, arrival).coalesce(1)
+        return sorted(pack_documents(docs, encoder, end_id=1, capacity=64).collect())
+
+    assert packed(rows) == packed(rng.sample(rows, len(rows)))
+
+
 def test_the_report_is_gapless_tight_and_needs_no_shuffle(spark, medium_dir):
     report = packed_pieces(spark, medium_dir)
     assert "Exchange" not in final_plan(report)
