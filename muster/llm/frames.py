@@ -100,7 +100,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
     chosen = (
-        known.where(F.col("label").isin(0, 1))
+        _with_low_hashes(known.where(F.col("label").isin(0, 1)), max_rows)
         .distinct()
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
         .limit(max_rows)
@@ -108,3 +108,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     found = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
     texts = found.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     return texts.select("text", "label").distinct()
+
+
+def _with_low_hashes(rows: DataFrame, n_ids: int) -> DataFrame:
+    """The rows of the ids with the lowest hashes: about twice `n_ids`, to be sure of enough.
+
+    Without this cut, every partition would send its own lowest to the one task that picks them.
+    """
+    n_distinct = rows.agg(F.approx_count_distinct("doc_id")).first()[0]
+    share = (2 * n_ids + 100) / max(n_distinct, 1)
+    return rows.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
