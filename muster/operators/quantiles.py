@@ -25,8 +25,8 @@ from muster.operators.ordering import running_totals
 CELLS_PER_SPLIT = 4096
 # With many ranks to find, cells are split fewer ways, so that a scan collects about this many.
 _CELLS_PER_SCAN = 131_072
-# One task merges all partial sketches of a group, so their number must not grow with the table.
-_MAX_PARTIAL_SKETCHES = 8192
+# Sketches are merged in this many lanes first, so no task receives one from every partition.
+MERGE_LANES = 256
 
 # 64 bands per power of two, numbered in value order. 1100 exceeds any double's exponent.
 _BAND = "coalesce(int(sign(value)) * floor((least(log2(abs(double(value))), 1100) + 1100) * 64), 0)"
@@ -178,22 +178,31 @@ def sketch_quantiles(
 ) -> DataFrame:
     """A column's `n_known`, `low`, `high` and approximate `quantiles`, for each group with values.
 
-    This is a single aggregation. A quantile's rank is off by at most `rank_error` times the count.
+    A quantile's rank is off by at most `rank_error` times the count. The rows are scanned once.
+    Each lane reduces its sketches to evenly spaced marks, so the task that finishes a group gets
+    no more marks from a million partitions than from `MERGE_LANES`.
     """
-    # Merging many partial sketches can exceed their nominal error, so they are kept finer.
-    sketch = F.percentile_approx("_value", list(map(float, shares)), math.ceil(4 / rank_error))
-    return (
+    # Sketches and marks each spend a quarter of the error, which leaves room for that of merging.
+    n_marks = math.ceil(2 / rank_error)
+    ranks = F.expr(f"array({', '.join(f'{(n + 0.5) / n_marks}D' for n in range(n_marks))})")
+    lanes = (
         df.select(*keys, measure(name).alias("_value"))
         .where("_value IS NOT NULL")
-        .coalesce(_MAX_PARTIAL_SKETCHES)
-        .groupBy(*keys)
+        .groupBy(*keys, (F.spark_partition_id() % MERGE_LANES).alias("_lane"))
         .agg(
-            F.count("*").alias("n_known"),
-            F.min("_value").alias("low"),
-            F.max("_value").alias("high"),
-            sketch.alias("quantiles"),
+            F.count("*").alias("_n"),
+            F.min("_value").alias("_low"),
+            F.max("_value").alias("_high"),
+            F.percentile_approx("_value", ranks, math.ceil(4 / rank_error)).alias("_marks"),
         )
     )
+    marks = lanes.select("*", F.posexplode("_marks").alias("_mark_no", "_mark"))
+    return marks.groupBy(*keys).agg(
+        F.expr("sum(if(_mark_no = 0, _n, 0))").alias("n_known"),
+        F.min("_low").alias("low"),
+        F.max("_high").alias("high"),
+        F.percentile("_mark", list(map(float, shares)), F.col("_n")).alias("quantiles"),
+    )
 
 
 def group_medians(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from muster.functions.sqltext import quote
 from muster.operators.profiling import QUARTILES, aggregate_to_rows
-from muster.operators.quantiles import sketch_quantiles
+from muster.operators.quantiles import MERGE_LANES, sketch_quantiles
 from muster.operators.reshape import melt_measures, union_all
 
 # 2^14 HyperLogLog registers have a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
 # Tracking this many values keeps every count within 0.03% of the column's length.
 _TRACKED_VALUES = 10_000
-# Sketches are merged in this many lanes first, so no task receives one from every partition.
-_MERGE_LANES = 256
 
 
 def approximate_quartiles(
@@ -60,7 +58,7 @@ def approximate_text_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame
         )
     # Merging needs at least one sketch, which a row of nulls provides even for an empty table.
     padded = union_all([df, df.sparkSession.range(0, 1, numPartitions=1).select()])
-    lanes = padded.groupBy(F.spark_partition_id() % _MERGE_LANES).agg(*map(F.expr, partial))
+    lanes = padded.groupBy(F.spark_partition_id() % MERGE_LANES).agg(*map(F.expr, partial))
     top = F.get(F.filter("best", lambda entry: entry["item"].isNotNull()), 0)
     # When no value stands out from the sketch's error, any value is as good an answer as another.
     return aggregate_to_rows(lanes, merged).select(
