@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from muster.functions.randomness import uniform
 from muster.functions.sqltext import column, quote
 from muster.operators.columns import columns_of_type
 from muster.workspace import materialise
@@ -69,26 +70,30 @@ class Lookup:
 
         A table measured to be within the session's broadcast threshold is broadcast, so the rows
         stay where they are. A larger one is joined by a shuffle that spreads hot keys by `id_col`.
-        `foreign` says that the rows come from another source than the table, whose counts then do
-        not tell which keys are hot. Finding those takes one more scan of the rows' keys.
+        `foreign` says that the rows may come from another source than the table, whose counts then
+        do not tell which keys are hot. Finding those takes one more scan of the rows' keys. A
+        stream cannot be scanned ahead, so it goes by the table's counts.
         """
         rows = rows.drop(*self.values)
         if self.n_bytes <= broadcast_limit(rows.sparkSession):
             whole = F.broadcast(self.table.drop(KEY_ROWS))
             return join_on(rows, whole, self.keys, "left", match_nulls=match_nulls)
-        hot = self._entries_hot_in(rows) if foreign else self._hot_entries(MIN_HOT_ROWS)
+        if foreign and not rows.isStreaming:
+            hot = self._entries_hot_in(rows, id_col)
+        else:
+            hot = self._hot_entries(MIN_HOT_ROWS)
         return self._attach_by_shuffle(rows, hot, id_col, match_nulls)
 
     def _hot_entries(self, min_rows: float) -> DataFrame:
         # No more than `MAX_HOT_KEYS` keys can each hold this share of the rows.
         return self.table.where(F.col(KEY_ROWS) >= max(min_rows, self.n_rows / MAX_HOT_KEYS))
 
-    def _entries_hot_in(self, rows: DataFrame) -> DataFrame:
+    def _entries_hot_in(self, rows: DataFrame, id_col: str) -> DataFrame:
         """An entry, if only of nulls, for each key that is common in `rows`.
 
         The keys are found in a sample. It decides which way a row takes, never what it gets.
         """
-        sampled = Lookup.aggregate(rows.sample(_PROBE_SHARE, seed=0), self.keys)
+        sampled = Lookup.aggregate(sample_keys(rows, self.keys, id_col), self.keys)
         keys = sampled._hot_entries(MIN_HOT_ROWS * _PROBE_SHARE).drop(KEY_ROWS)
         listed = join_on(self.table, F.broadcast(keys), self.keys, "left_semi")
         return join_on(keys, listed, self.keys, "left")
@@ -100,7 +105,7 @@ class Lookup:
 
         A row that needs nothing from the shuffle join is routed by its id instead of its key, so
         hot and null keys spread over all partitions. Both sides are plain shuffles, which lets
-        adaptive execution split a key that became hot only after the table was built.
+        adaptive execution split any partition that is still too large.
         """
         keys = [column(key) for key in self.keys]
         hot = hot_entries.select(*keys, F.struct(*map(column, self.values)).alias("_hot"))
@@ -124,6 +129,16 @@ class Lookup:
         return joined.withColumns(merged).drop("_hot", "_route")
 
 
+def sample_keys(rows: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
+    """The keys of about one id in a hundred.
+
+    The filter on the id reaches the scan, and asking for distinct rows lets the optimiser leave out
+    earlier left joins. So a chain of lookups is not run again for each of its links.
+    """
+    drawn = rows.select(*map(column, keys), uniform(id_col, "hot keys", 0).alias("_draw"))
+    return drawn.where(F.col("_draw") < _PROBE_SHARE).distinct().drop("_draw")
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame,

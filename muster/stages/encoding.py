@@ -210,7 +210,7 @@ class KeyedFeatures(Step):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         for table in self.tables:
-            dataset = table.attach(dataset, self.id_col)
+            dataset = table.attach(dataset, self.id_col, foreign=True)
         return dataset
 
 

@@ -92,4 +92,5 @@ class GroupMedians(Step):
         changes = {self.target: F.coalesce(measure(self.target), f"median_{self.target}")}
         if "n_known" in self.medians.values:
             changes["n_known"] = F.zeroifnull("n_known")
-        return self.medians.attach(dataset, self.id_col, match_nulls=True).withColumns(changes)
+        rows = self.medians.attach(dataset, self.id_col, match_nulls=True, foreign=True)
+        return rows.withColumns(changes)
