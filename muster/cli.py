@@ -17,6 +17,7 @@ from muster.sources.manifests import ingest, read_lines
 from muster.sources.sinks import write_table
 from muster.sources.tables import read_any
 
+_OPTION_TYPES = {int: int, int | None: int, Sequence[int]: int, float: float}
 _OPTION_HELP = {
     "data_dir": "folder with the input tables, as Parquet or headed CSV",
     "path": "a file, a folder of files or a pattern",
@@ -31,6 +32,7 @@ _OPTION_HELP = {
     "min_leaves": "least numbers of rows per leaf to try",
     "n_landmarks": "number of points that trace the surface",
     "files_per_batch": "most files that the stream takes at a time",
+    "miss_cost": "how many false alarms weigh as much as one missed survivor",
 }
 
 
@@ -65,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        kind = int if parameter.annotation in (int, int | None, Sequence[int]) else str
+        kind = _OPTION_TYPES.get(parameter.annotation, str)
         count = "+" if parameter.annotation == Sequence[int] else None
         if parameter.default is parameter.empty:
             command.add_argument(name, type=kind, help=_OPTION_HELP.get(name))

@@ -9,6 +9,7 @@ from muster.functions.arithmetic import clip
 from muster.functions.missing import measure
 from muster.operators.joins import broadcast_if_small, join_on
 from muster.operators.ordering import running_totals
+from muster.operators.reshape import melt_levels
 from muster.workspace import materialise
 
 _SCORE_CELLS = 4096
@@ -34,6 +35,23 @@ def accuracy(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ())
     )
 
 
+def errors_by_level(df: DataFrame, label: str, score: str, features: Sequence[str]) -> DataFrame:
+    """How well the scores fit at each `level_text` of each `feature`. Gaps form a null level.
+
+    Gives `n_scored`, the `positive_rate` beside the `mean_score` that should equal it, the mean
+    squared error `brier`, and the `accuracy` of predicting 1 from a half up. Rows without a label
+    or a known score are ignored.
+    """
+    levels = melt_levels(_usable(df, label, score, features), features, ["label", "score"])
+    return levels.groupBy("feature", "level_text").agg(
+        F.count("*").alias("n_scored"),
+        F.avg("label").alias("positive_rate"),
+        F.avg("score").alias("mean_score"),
+        F.expr("avg(pow(score - label, 2))").alias("brier"),
+        F.expr("avg(int(int(score >= 0.5) = label))").alias("accuracy"),
+    )
+
+
 class RocAnalysis:
     """Exact ROC curves, one per combination of the `by` columns, ranked once and read many ways.
 
@@ -67,6 +85,32 @@ class RocAnalysis:
         """`n_positive`, `n_negative` and the area `auc`, which is null if a class is absent."""
         return _areas(self._points, self._by)
 
+    def best_thresholds(self, miss_cost: float = 1.0) -> DataFrame:
+        """The score from which predicting 1 costs least, with the counts and rates it leads to.
+
+        A false alarm costs 1 and a missed positive `miss_cost`. Only scores that occur are tried,
+        and ties go to the highest. `recall` is null for a curve without positives.
+        """
+        if not miss_cost > 0:
+            raise ValueError(f"The cost of a miss must be positive, not {miss_cost}.")
+        outcome = F.expr(
+            "struct(threshold, pos_through AS n_hits, neg_through AS n_false_alarms,"
+            " pos_total - pos_through AS n_misses, pos_total + neg_total AS n_scored)"
+        )
+        cost = outcome["n_false_alarms"] + miss_cost * outcome["n_misses"]
+        best = F.min_by(outcome, F.struct(cost, "point_through")).alias("best")
+        return (
+            self._points.groupBy(*self._by)
+            .agg(best)
+            .selectExpr(
+                *self._by,
+                "best.*",
+                "best.n_hits / (best.n_hits + best.n_false_alarms) AS precision",
+                "try_divide(best.n_hits, best.n_hits + best.n_misses) AS recall",
+                "1 - (best.n_false_alarms + best.n_misses) / best.n_scored AS accuracy",
+            )
+        )
+
     def mean_curve(self, where: Column | None = None, n_points: int = 100) -> DataFrame:
         """The mean of the curves on an even grid of false positive rates, with their spread.
 

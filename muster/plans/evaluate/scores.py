@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.models.calibration import IsotonicCalibrator
-from muster.operators.metrics import RocAnalysis, accuracy, approximate_auc
+from muster.operators.metrics import RocAnalysis, accuracy, approximate_auc, errors_by_level
 from muster.sources.tables import FOLD_SCORES, ID, LABEL, TEST, TRAIN
 from muster.workspace import output_folder
 
@@ -48,6 +48,21 @@ def mean_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     return RocAnalysis(scores, LABEL, "score", ["fold"]).mean_curve()
 
 
+def decision_thresholds(spark: SparkSession, data_dir: str, miss_cost: float = 1.0) -> DataFrame:
+    """Find the score from which each fold should predict survival, by its held-out rows.
+
+    A missed survivor costs `miss_cost` false alarms, so by default accuracy is greatest there.
+    """
+    scores = _labelled_scores(spark, data_dir, "valid")
+    return RocAnalysis(scores, LABEL, "score", ["fold"]).best_thresholds(miss_cost)
+
+
+def segment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for which sexes, classes, ports and family shapes the held-out scores are most wrong."""
+    scores = _known_scores(spark, data_dir, "valid").join(TRAIN.read(spark, data_dir), ID)
+    return errors_by_level(scores, LABEL, "score", ["pclass", "sex", "sibsp", "parch", "embarked"])
+
+
 def score_calibration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -20,6 +20,11 @@ def test_every_job_is_a_documented_command():
         assert job.__doc__ and parser.parse_args([name, "data"]).job is job
 
 
+def test_options_may_be_fractions():
+    options = build_parser().parse_args(["decision_thresholds", "data", "--miss-cost", "2.5"])
+    assert options.miss_cost == 2.5
+
+
 def test_a_job_takes_options_and_stores_its_result(spark, small_dir, tmp_path, capsys):
     main(["busiest_cabins", small_dir, "--n", "4", "--result", f"{tmp_path}/result"])
     assert sorted(pd.read_parquet(tmp_path / "result").place) == [1, 2, 3, 4]
