@@ -80,18 +80,22 @@ class SecretTagger:
         return zip(owners[first].tolist(), starts, ends)
 
 
-def scan_secrets(docs: DataFrame, tagger: SecretTagger, output: str = "secrets") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, tagger: SecretTagger, output: str = "secrets", whole_matches: bool = False
+) -> DataFrame:
     """Add the secrets in each row's `text`: an array of `kind`, `start` and exclusive `end`.
 
     Offsets count code points. Each of the `PATTERNS` gives its leftmost non-overlapping matches
     that are long enough. The tagger adds its own spans as kind `tagged`. Kinds may overlap.
     Spans are ordered by start and then by kind. Null and empty texts have none. Every row comes
     out once with its other columns, and a column named `output` is replaced.
+
+    The span of an assignment is its value. With `whole_matches` it starts at the keyword.
     """
     shared = broadcast_model(docs.sparkSession, tagger)
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array(_find_secrets(texts, shared.value), _SPANS)
+        return pa.array(_find_secrets(texts, shared.value, whole_matches), _SPANS)
 
     returns = "array<struct<kind:string,start:long,end:long>>"
     return docs.withColumn(output, map_texts(scan, "text", returns))
@@ -118,14 +122,19 @@ def redact_secrets(docs: DataFrame, tagger: SecretTagger, mask: str = "[SECRET]"
     return docs.withColumn("text", F.nvl2("text", map_texts(scan, "text", "string"), "text"))
 
 
-def _find_secrets(texts: pa.Array, tagger: SecretTagger) -> list[list[tuple[str, int, int]]]:
+def _find_secrets(
+    texts: pa.Array, tagger: SecretTagger, whole_matches: bool = False
+) -> list[list[tuple[str, int, int]]]:
     found = [[] for _ in range(len(texts))]
     for kind, (pattern, min_length) in PATTERNS.items():
         matcher = re.compile(pattern, re.ASCII)
         # Arrow's automaton rules out most texts far faster than Python's matcher could.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            spans = (match.span(matcher.groups) for match in matcher.finditer(texts[row].as_py()))
-            found[row] += [(kind, start, end) for start, end in spans if end - start >= min_length]
+            found[row] += [
+                (kind, *match.span(0 if whole_matches else matcher.groups))
+                for match in matcher.finditer(texts[row].as_py())
+                if len(match[matcher.groups]) >= min_length
+            ]
     for row, start, end in tagger.spans(texts):
         found[row].append((TAGGED, start, end))
     return [sorted(spans, key=lambda span: span[1]) for spans in found]
