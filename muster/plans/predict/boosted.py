@@ -12,7 +12,7 @@ from muster.passengers.training import boosted_model, refused_columns
 from muster.sources.sinks import write_predictions, write_report, write_table
 from muster.sources.tables import ID, LABEL, read_splits
 from muster.stages.base import Chain
-from muster.workspace import output_folder, use_all_cores
+from muster.workspace import materialise, output_folder, use_all_cores
 
 
 def boosted_survival_job(
@@ -68,7 +68,9 @@ def _fit_and_score(
     fitting, holdout = split_holdout(train)
     model, fitted = boosted_model(n_trees, age_trees, reducer).fit_transform(fitting)
     unseen = {"holdout": holdout, "test": with_true_labels(test, data_dir, optional=True)}
-    parts = stack({"fit": fitted}, "scored_as"), model.transform(stack(unseen, "scored_as"))
+    # Each fitted lookup scans its input for hot keys, and would match the register again.
+    labelled = materialise(stack(unseen, "scored_as"))
+    parts = stack({"fit": fitted}, "scored_as"), model.transform(labelled)
     return model, union_all(parts).select("scored_as", ID, LABEL, "probability", "prediction")
 
 
