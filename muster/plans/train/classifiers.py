@@ -50,17 +50,16 @@ def forest_cross_validation(
     """
     train = with_folds(TRAIN.read(spark, data_dir))
     forests = FoldEnsemble(deep_forest(n_trees), N_FOLDS).fit(train)
-    every_score = forests.fold_scores(use_all_cores(train))
-    scores = materialise(every_score.select(ID, LABEL, "fold", "scored_as", "probability"))
+    train = use_all_cores(train)
     per_fold = (
-        RocAnalysis(scores, LABEL, "probability", ["fold", "scored_as"])
+        RocAnalysis(forests.fold_scores(train), LABEL, "probability", ["fold", "scored_as"])
         .areas()
         .groupBy("fold")
         .pivot("scored_as", ["fit", "valid"])
         .max("auc")
     )
     return (
-        scores.where("scored_as = 'valid'")
+        forests.out_of_fold(train)
         .join(F.broadcast(per_fold), "fold")
         .selectExpr(ID, LABEL, "fold", "probability", "fit AS fit_auc", "valid AS valid_auc")
     )
